@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -28,7 +29,9 @@ def _norm(v, digits: int):
             return None
         if math.isinf(v):
             return v
-        return round(v, digits)
+        if v.is_integer():
+            return int(v)
+        return v
     if isinstance(v, (np.floating,)):
         return _norm(float(v), digits)
     if isinstance(v, (np.integer,)):
@@ -39,10 +42,12 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(_norm(x, digits) for x in v.values())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
-    if v is pd.NaT:
-        return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        ts = ts.tz_localize(None) if ts.tzinfo else ts
+        return ts.strftime("%Y-%m-%d") if ts == ts.normalize() else ts.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     return v
 
 
@@ -50,7 +55,25 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm(x, digits) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_sort_text(y) for y in x) + ")"
+    return str(x)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None or isinstance(a, (str, tuple)) or isinstance(b, (str, tuple)):
+            return False
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str, digits: int = 6, min_rows: int = 1):
@@ -61,4 +84,4 @@ def assert_same(spark_df, con, sql: str, digits: int = 6, min_rows: int = 1):
     assert len(got) >= min_rows, "empty result"
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)

@@ -6,9 +6,28 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import stays
+from wardstat.plans import chats, portal, risk, stays
 
 CASES = {
+    "condition_flags": (risk.condition_flags_query, risk.CONDITION_FLAGS_SQL),
+    "lab_stats": (risk.lab_stats_query, risk.LAB_STATS_SQL),
+    "diabetes_risk_dataset": (risk.diabetes_risk_dataset_query, risk.DIABETES_RISK_DATASET_SQL),
+    "risk_feature_scaling": (risk.risk_feature_scaling_query, risk.RISK_FEATURE_SCALING_SQL),
+    "admission_one_hot": (risk.admission_one_hot_query, risk.ADMISSION_ONE_HOT_SQL),
+    "clinical_table_profile": (risk.clinical_table_profile_query, risk.CLINICAL_TABLE_PROFILE_SQL),
+    "chat_log_ingest": (chats.chat_log_ingest_query, chats.CHAT_LOG_INGEST_SQL),
+    "chat_daily_activity": (chats.chat_daily_activity_query, chats.CHAT_DAILY_ACTIVITY_SQL),
+    "recent_chats": (chats.recent_chats_query, chats.RECENT_CHATS_SQL),
+    "recent_sentiment_mix": (chats.recent_sentiment_mix_query, chats.RECENT_SENTIMENT_MIX_SQL),
+    "chat_language_counts": (chats.chat_language_counts_query, chats.CHAT_LANGUAGE_COUNTS_SQL),
+    "chat_sentiment_counts": (chats.chat_sentiment_counts_query, chats.CHAT_SENTIMENT_COUNTS_SQL),
+    "feedback_explorer": (chats.feedback_explorer_query, chats.FEEDBACK_EXPLORER_SQL),
+    "feedback_top_words": (chats.feedback_top_words_query, chats.FEEDBACK_TOP_WORDS_SQL),
+    "emotion_scores": (chats.emotion_scores_query, chats.EMOTION_SCORES_SQL),
+    "keyword_sentiment": (chats.keyword_sentiment_query, chats.KEYWORD_SENTIMENT_SQL),
+    "merge_new_users": (portal.merge_new_users_query, portal.MERGE_NEW_USERS_SQL),
+    "user_directory": (portal.user_directory_query, portal.USER_DIRECTORY_SQL),
+    "build_sessions": (portal.build_sessions_query, portal.BUILD_SESSIONS_SQL),
     "los_dataset": (stays.los_dataset_query, stays.LOS_DATASET_SQL),
     "los_by_admission_type": (stays.los_by_admission_type_query, stays.LOS_BY_ADMISSION_TYPE_SQL),
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import columns as C
 from wardstat.operators.aggregates import exact_median
-from wardstat.session import output_dir
+from wardstat.session import dataset_dir
 from wardstat.sources.sinks import write_and_read
 from wardstat.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def los_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     observed = keep_valid_stays(frame.observe(seen, F.count(F.lit(1)).alias("n"))).observe(
         kept, F.count(F.lit(1)).alias("n")
     )
-    out = output_dir(spark, "los_dataset")
+    out = dataset_dir(spark, "los_dataset", root)
     table = write_and_read(spark, observed, f"{out}/table")
     n_all, n_kept = seen.get["n"], kept.get["n"]
     report = spark.createDataFrame(

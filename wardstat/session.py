@@ -7,7 +7,7 @@ execution) and names the shared folders that jobs write into.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,15 +79,32 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}"
 
 
+def dataset_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Output folder of a job for one input table folder, stable across reruns."""
+    slug = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+    return output_dir(spark, f"{job}/{slug}")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (its tables stay for inspection)."""
     return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so driver-side helpers can test for files."""
-    return path[5:] if path.startswith("file:") else path
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty when it is absent."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
