@@ -6,9 +6,24 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import chats, portal, risk, stays
+from wardstat.plans import chats, multimodal, notes, portal, risk, segments, stays, vitals
 
 CASES = {
+    "multimodal_dataset": (multimodal.multimodal_dataset_query, multimodal.MULTIMODAL_DATASET_SQL),
+    "segment_features": (segments.segment_features_query, segments.SEGMENT_FEATURES_SQL),
+    "mean_note_embedding": (notes.mean_note_embedding_query, notes.MEAN_NOTE_EMBEDDING_SQL),
+    "note_neighbours": (notes.note_neighbours_query, notes.NOTE_NEIGHBOURS_SQL),
+    "note_text_clean": (notes.note_text_clean_query, notes.NOTE_TEXT_CLEAN_SQL),
+    "vitals_conform": (vitals.vitals_conform_query, vitals.VITALS_CONFORM_SQL),
+    "vitals_series_check": (vitals.vitals_series_check_query, vitals.VITALS_SERIES_CHECK_SQL),
+    "vitals_snapshot_expansion": (vitals.vitals_snapshot_expansion_query, vitals.VITALS_SNAPSHOT_EXPANSION_SQL),
+    "vitals_windows": (vitals.vitals_windows_query, vitals.VITALS_WINDOWS_SQL),
+    "latest_vitals_window": (vitals.latest_vitals_window_query, vitals.LATEST_VITALS_WINDOW_SQL),
+    "vitals_minmax_scaling": (vitals.vitals_minmax_scaling_query, vitals.VITALS_MINMAX_SCALING_SQL),
+    "vitals_summary": (vitals.vitals_summary_query, vitals.VITALS_SUMMARY_SQL),
+    "modal_risk": (vitals.modal_risk_query, vitals.MODAL_RISK_SQL),
+    "naive_forecast_metrics": (vitals.naive_forecast_metrics_query, vitals.NAIVE_FORECAST_METRICS_SQL),
+    "risk_rule_auc": (vitals.risk_rule_auc_query, vitals.RISK_RULE_AUC_SQL),
     "condition_flags": (risk.condition_flags_query, risk.CONDITION_FLAGS_SQL),
     "lab_stats": (risk.lab_stats_query, risk.LAB_STATS_SQL),
     "diabetes_risk_dataset": (risk.diabetes_risk_dataset_query, risk.DIABETES_RISK_DATASET_SQL),
