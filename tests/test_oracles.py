@@ -6,9 +6,13 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import chats, multimodal, notes, portal, risk, segments, stays, vitals
+from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, vitals
 
 CASES = {
+    "admission_baskets": (baskets.admission_baskets_query, baskets.ADMISSION_BASKETS_SQL),
+    "frequent_itemsets": (baskets.frequent_itemsets_query, baskets.FREQUENT_ITEMSETS_SQL),
+    "association_rules": (baskets.association_rules_query, baskets.ASSOCIATION_RULES_SQL),
+    "top_rules": (baskets.top_rules_query, baskets.TOP_RULES_SQL),
     "multimodal_dataset": (multimodal.multimodal_dataset_query, multimodal.MULTIMODAL_DATASET_SQL),
     "segment_features": (segments.segment_features_query, segments.SEGMENT_FEATURES_SQL),
     "mean_note_embedding": (notes.mean_note_embedding_query, notes.MEAN_NOTE_EMBEDDING_SQL),
