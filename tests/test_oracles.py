@@ -6,9 +6,16 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, vitals
+from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, survey, vitals
 
 CASES = {
+    "survey_labels": (survey.survey_labels_query, survey.SURVEY_LABELS_SQL),
+    "survey_feedback": (survey.survey_feedback_query, survey.SURVEY_FEEDBACK_SQL),
+    "facility_median_rating": (survey.facility_median_rating_query, survey.FACILITY_MEDIAN_RATING_SQL),
+    "class_weights": (survey.class_weights_query, survey.CLASS_WEIGHTS_SQL),
+    "survey_label_agreement": (survey.survey_label_agreement_query, survey.SURVEY_LABEL_AGREEMENT_SQL),
+    "survey_label_report": (survey.survey_label_report_query, survey.SURVEY_LABEL_REPORT_SQL),
+    "feedback_tfidf": (survey.feedback_tfidf_query, survey.FEEDBACK_TFIDF_SQL),
     "admission_baskets": (baskets.admission_baskets_query, baskets.ADMISSION_BASKETS_SQL),
     "frequent_itemsets": (baskets.frequent_itemsets_query, baskets.FREQUENT_ITEMSETS_SQL),
     "association_rules": (baskets.association_rules_query, baskets.ASSOCIATION_RULES_SQL),
