@@ -6,9 +6,17 @@ joined on the patient key (an inner join of vectors and vitals).
 
 from __future__ import annotations
 
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.functions.columns import argmax
+from wardstat.operators import models as M
+from wardstat.operators.metrics import classification_report, roc_auc
+from wardstat.operators.sampling import stratified_split
+
 from wardstat.plans.notes import mean_note_embedding
 from wardstat.plans.vitals import SUMMARY_NAMES, modal_risk, vitals_summary
 from wardstat.session import dataset_dir
@@ -66,3 +74,70 @@ MULTIMODAL_DATASET_SQL = """
     ),
     cols=", ".join(f"s.{c}" for c in STAT_COLUMNS),
 )
+
+
+# ------------------------------------------------------------------ risk models
+
+RISK_CLASSES = ("p_low", "p_medium", "p_high")
+SEED = 42
+
+
+def multimodal_features(df: DataFrame) -> DataFrame:
+    """``raw``: the mean note vector followed by the 24 statistics, nulls as 0."""
+    stats = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in STAT_COLUMNS])
+    emb = F.transform(F.coalesce("embedding", F.array().cast("array<double>")), lambda x: F.coalesce(x, F.lit(0.0)))
+    return df.withColumn("raw", F.concat(emb, stats))
+
+
+def train_multimodal(spark: SparkSession, dataset: DataFrame, path: str) -> DataFrame:
+    """Forest and network risk classifiers; probabilities for every patient of the table.
+
+    The holdout is 20% of each risk class. Both models share a scaler
+    fitted on training rows; the per-class report and one-vs-rest AUC of
+    the holdout are written next to the models.
+    """
+    rows = multimodal_features(dataset)
+    labelled = stratified_split(rows.where(F.col("risk").isNotNull()), ["patient_id"], "risk", 0.2, SEED)
+    sides = labelled.select("patient_id", "is_test")
+    rows = rows.join(sides, "patient_id", "left").withColumn("is_test", F.coalesce("is_test", F.lit(False)))
+    rows = write_and_read(spark, rows.withColumn("label", F.col("risk").cast("double")), f"{path}/split")
+    train = rows.where(F.col("label").isNotNull() & ~F.col("is_test"))
+    vec = train.withColumn("vec", array_to_vector("raw"))
+    scaler = StandardScaler(inputCol="vec", outputCol="features", withMean=True, withStd=True).fit(vec)
+    first = train.select("raw").first()
+    dim = len(first["raw"]) if first else 0
+    feats = M.fit_input(scaler.transform(vec), vec.count())
+    estimators = {
+        "forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=8, seed=SEED),
+        "mlp": MultilayerPerceptronClassifier(
+            featuresCol="features", labelCol="label", layers=[dim, 256, 64, 3], maxIter=300, seed=SEED
+        ),
+    }
+    scored_all = []
+    all_rows = rows.withColumn("vec", array_to_vector("raw"))
+    for name, est in estimators.items():
+        fitted = est.fit(feats)
+        model = M.chain(scaler, fitted)
+        M.save(model, f"{path}/models/{name}")
+        scored = M.probabilities(model.transform(all_rows), list(RISK_CLASSES)).select(
+            F.lit(name).alias("model"), "patient_id", "is_test", *RISK_CLASSES, "label"
+        ).withColumn("predicted", argmax(F.array(*RISK_CLASSES)))
+        scored = write_and_read(spark, scored, f"{path}/scores/{name}")
+        test = scored.where(F.col("is_test") & F.col("label").isNotNull()).withColumn("truth", F.col("label").cast("int"))
+        report = classification_report(
+            test.select(F.col("truth").cast("string").alias("t"), F.col("predicted").cast("string").alias("p")),
+            "t", "p", ["0", "1", "2"],
+        )
+        report.write.mode("overwrite").parquet(f"{path}/reports/{name}")
+        aucs = [
+            (c, roc_auc(test.select(F.col(RISK_CLASSES[c]).alias("score"), (F.col("truth") == c).alias("label"))).first()["auc"])
+            for c in range(3)
+        ]
+        spark.createDataFrame(aucs, "risk int, auc double").write.mode("overwrite").parquet(f"{path}/auc/{name}")
+        scored_all.append(scored.drop("label"))
+    out = scored_all[0].unionByName(scored_all[1])
+    return out.select("model", "patient_id", "is_test", *RISK_CLASSES, F.col("predicted").cast("int"))
+
+
+def multimodal_risk_training_query(spark: SparkSession, root: str) -> DataFrame:
+    return train_multimodal(spark, multimodal_dataset_job(spark, root), dataset_dir(spark, "multimodal_models", root))
