@@ -6,9 +6,15 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, survey, vitals
+from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, survey, triage, vitals
+from wardstat.streaming import chat_streams
 
 CASES = {
+    "stream_sentiment_totals": (chat_streams.stream_sentiment_totals_query, chat_streams.STREAM_SENTIMENT_TOTALS_SQL),
+    "stream_daily_chat_counts": (chat_streams.stream_daily_chat_counts_query, chat_streams.STREAM_DAILY_CHAT_COUNTS_SQL),
+    "stream_message_triage": (chat_streams.stream_message_triage_query, chat_streams.STREAM_MESSAGE_TRIAGE_SQL),
+    "message_triage": (triage.message_triage_query, triage.MESSAGE_TRIAGE_SQL),
+    "translation_routes": (triage.translation_routes_query, triage.TRANSLATION_ROUTES_SQL),
     "survey_labels": (survey.survey_labels_query, survey.SURVEY_LABELS_SQL),
     "survey_feedback": (survey.survey_feedback_query, survey.SURVEY_FEEDBACK_SQL),
     "facility_median_rating": (survey.facility_median_rating_query, survey.FACILITY_MEDIAN_RATING_SQL),
