@@ -1,4 +1,4 @@
-"""Exact k-nearest neighbours of every vector among the others (squared Euclidean).
+"""Exact k-nearest neighbours (squared Euclidean) of query vectors in a corpus.
 
 The search is blocked so that no task holds more than a bounded number of
 vectors, and pruned without losing exactness:
@@ -16,7 +16,8 @@ vectors, and pruned without losing exactness:
    the distances inside the task and only the k best per query leave it.
 5. The per-group winners are merged: at most k rows per query and group.
 
-Ties are broken by the lower id, and a vector is never its own neighbour.
+Ties are broken by the lower id. In a self-join a vector is never its
+own neighbour.
 """
 
 from __future__ import annotations
@@ -46,23 +47,42 @@ def knn_self_join(
     max_pivots: int = MAX_PIVOTS,
     group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
-    """Rows (query_id, rank, neighbour id, squared distance) for every vector."""
-    spark = df.sparkSession
-    vecs = df.where(F.col(vec_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec")
-    )
-    n = vecs.count()
+    """Rows (query_id, rank, neighbour id, squared distance) for every vector among the others."""
+    return knn_join(df, df, id_col, vec_col, k, True, seed, max_pivots, group_rows)
+
+
+def knn_join(
+    queries: DataFrame,
+    corpus: DataFrame,
+    id_col: str,
+    vec_col: str,
+    k: int = 3,
+    exclude_same_id: bool = False,
+    seed: int = 42,
+    max_pivots: int = MAX_PIVOTS,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
+    """The ``k`` nearest corpus vectors of every query vector (query_id, rank, id, distance).
+
+    With ``exclude_same_id`` a corpus row never matches the query with the
+    same id (a vector is not its own neighbour).
+    """
+    spark = corpus.sparkSession
+
+    def vectors(df: DataFrame) -> DataFrame:
+        return df.where(F.col(vec_col).isNotNull()).select(
+            F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec")
+        )
+
+    corp, qs = vectors(corpus), vectors(queries)
+    n = corp.count()
     if n == 0:
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
     n_piv = int(min(max_pivots, max(k + 1, math.ceil(math.sqrt(n)))))
-    piv_rows = (
-        vecs.withColumn("_h", key_hash(seed, "id")).orderBy("_h", "id").limit(n_piv).select("id", "vec").collect()
-    )
+    piv_rows = corp.withColumn("_h", key_hash(seed, "id")).orderBy("_h", "id").limit(n_piv).select("id", "vec").collect()
     piv_ids = np.array([r["id"] for r in piv_rows], dtype=np.int64)
     piv = np.array([r["vec"] for r in piv_rows], dtype=np.float64)
 
-    assign_schema = "id long, vec array<double>, block int, home_dist double, bound double"
-
     def assign(batches):
         for pdf in batches:
             if pdf.empty:
@@ -70,23 +90,13 @@ def knn_self_join(
             x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
             d = np.sqrt(np.maximum(_sq_dists(x, piv), 0.0))
             home = d.argmin(axis=1)
-            own = pdf["id"].to_numpy()[:, None] == piv_ids[None, :]
-            d_other = np.where(own, np.inf, d)
-            n_other = d_other.shape[1] - own.sum(axis=1)
-            if d_other.shape[1] >= k:
-                bound = np.partition(d_other, k - 1, axis=1)[:, k - 1]
-            else:
-                bound = np.full(len(pdf), np.inf)
-            bound = np.where(n_other >= k, bound, np.inf)
             yield pd.DataFrame(
-                {"id": pdf["id"], "vec": pdf["vec"], "block": home.astype(np.int32),
-                 "home_dist": d[np.arange(len(pdf)), home], "bound": bound}
+                {"id": pdf["id"], "vec": pdf["vec"], "block": home.astype(np.int32), "home_dist": d[np.arange(len(pdf)), home]}
             )
 
-    assigned = vecs.mapInPandas(assign, assign_schema)
     checkpoint_dir(spark)
-    assigned = assigned.checkpoint()
-    stats = {r["block"]: (r["radius"], r["size"]) for r in assigned.groupBy("block").agg(
+    members_all = corp.mapInPandas(assign, "id long, vec array<double>, block int, home_dist double").checkpoint()
+    stats = {r["block"]: (r["radius"], r["size"]) for r in members_all.groupBy("block").agg(
         F.max("home_dist").alias("radius"), F.count(F.lit(1)).alias("size")).collect()}
     radius = np.zeros(len(piv), dtype=np.float64)
     mchunks = np.ones(len(piv), dtype=np.int64)
@@ -101,7 +111,15 @@ def knn_self_join(
                 continue
             x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
             d = np.sqrt(np.maximum(_sq_dists(x, piv), 0.0))
-            ok = (d - radius[None, :]) <= (pdf["bound"].to_numpy()[:, None] + SLACK)
+            own = (pdf["id"].to_numpy()[:, None] == piv_ids[None, :]) if exclude_same_id else np.zeros(d.shape, bool)
+            d_other = np.where(own, np.inf, d)
+            n_other = d_other.shape[1] - own.sum(axis=1)
+            if d_other.shape[1] >= k:
+                bound = np.partition(d_other, k - 1, axis=1)[:, k - 1]
+            else:
+                bound = np.full(len(pdf), np.inf)
+            bound = np.where(n_other >= k, bound, np.inf)
+            ok = (d - radius[None, :]) <= (bound[:, None] + SLACK)
             qi, bj = np.nonzero(ok)
             reps = mchunks[bj]
             qi, bj = np.repeat(qi, reps), np.repeat(bj, reps)
@@ -111,14 +129,12 @@ def knn_self_join(
                  "block": bj.astype(np.int32), "mchunk": mc.astype(np.int32)}
             )
 
-    qcopies = assigned.select("id", "vec", "bound").mapInPandas(
-        candidates, "id long, vec array<double>, block int, mchunk int"
-    )
+    qcopies = qs.mapInPandas(candidates, "id long, vec array<double>, block int, mchunk int")
     mchunk_of = F.pmod(key_hash(seed + 1, "id"), F.element_at(F.array(*[F.lit(int(m)) for m in mchunks]), F.col("block") + 1))
-    members = assigned.select("id", "vec", "block", mchunk_of.cast("int").alias("mchunk"))
+    members = members_all.select("id", "vec", "block", mchunk_of.cast("int").alias("mchunk"))
     q_counts = qcopies.groupBy("block", "mchunk").agg(F.count(F.lit(1)).alias("_nq"))
     qchunks = q_counts.select("block", "mchunk", F.ceil(F.col("_nq") / F.lit(group_rows)).cast("int").alias("_tq"))
-    queries = qcopies.join(qchunks, ["block", "mchunk"]).select(
+    queries_in = qcopies.join(qchunks, ["block", "mchunk"]).select(
         "id", "vec", "block", "mchunk", F.pmod(key_hash(seed + 2, "id"), F.col("_tq")).cast("int").alias("qchunk"),
         F.lit(True).alias("is_query"),
     )
@@ -140,21 +156,20 @@ def knn_self_join(
         for s in range(0, len(qid), step):
             diff = qx[s:s + step, None, :] - mx[None, :, :]
             d = np.einsum("ijk,ijk->ij", diff, diff)
-            d[qid[s:s + step, None] == mid[None, :]] = np.inf
+            if exclude_same_id:
+                d[qid[s:s + step, None] == mid[None, :]] = np.inf
             for r in range(d.shape[0]):
                 row = d[r]
-                finite = np.isfinite(row)
-                if not finite.any():
+                idx = np.nonzero(np.isfinite(row))[0]
+                if not len(idx):
                     continue
-                idx = np.nonzero(finite)[0]
-                order = np.lexsort((mid[idx], row[idx]))[:k]
-                pick = idx[order]
+                pick = idx[np.lexsort((mid[idx], row[idx]))[:k]]
                 out_q += [qid[s + r]] * len(pick)
                 out_m += list(mid[pick])
                 out_d += list(row[pick])
         return pd.DataFrame({"query_id": out_q, "id": out_m, "distance": out_d})
 
-    found = queries.unionByName(members).groupBy("block", "mchunk", "qchunk").applyInPandas(
+    found = queries_in.unionByName(members).groupBy("block", "mchunk", "qchunk").applyInPandas(
         search, "query_id long, id long, distance double"
     )
     w = Window.partitionBy("query_id").orderBy("distance", "id")

@@ -112,3 +112,18 @@ NOTE_TEXT_CLEAN_SQL = """
     regexp_replace(regexp_replace(regexp_replace(lower("text"), '[^a-z0-9\\s.,]', ' ', 'g'), '\\s+', ' ', 'g'), '^ | $', '', 'g') as clean_text
   from notes
 """
+
+
+def note_embedding(notes: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """A vector per note from the lexical encoder: 128-token windows, mean-pooled, whole text used.
+
+    Notes without a single token (null, empty or symbols only) get a null vector.
+    """
+    from wardstat.operators.embedding import hashed_embedding
+
+    vectors = hashed_embedding(notes, "row_id", "text", dim=dim)
+    return notes.select("row_id").join(vectors, "row_id", "left")
+
+
+def note_embedding_query(spark: SparkSession, root: str) -> DataFrame:
+    return note_embedding(read_table(spark, root, "notes"))
