@@ -47,6 +47,17 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and score with the copy read back.
+
+    The saved copy is what later runs use, and it carries no training
+    summary: such a summary holds a reference to the session, which cannot
+    be shipped to tasks once the session has recorded observed metrics.
+    """
+    save(model, path)
+    return PipelineModel.load(path)
+
+
 # Rows per partition of a training set: iterative fitters run many small
 # jobs, so the input is sized to the data instead of the shuffle default.
 ROWS_PER_PARTITION = 200_000

@@ -82,8 +82,7 @@ def vitals_forecast(spark: SparkSession, vitals: DataFrame, path: str) -> DataFr
         rows = train.withColumn("label", F.col("y")[i])
         lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol=f"pred_{c}", regParam=0.0, solver="normal")
         models.append(lr.fit(rows))
-    model = M.chain(*models)
-    M.save(model, f"{path}/model")
+    model = M.save_and_load(M.chain(*models), f"{path}/model")
 
     def predict(df: DataFrame) -> DataFrame:
         out = model.transform(df)

@@ -71,8 +71,7 @@ def language_detector(spark: SparkSession, chats: DataFrame, path: str) -> DataF
     train = split.where(~F.col("is_test")).withColumn("label", index)
     fit_rows = M.fit_input(prep.transform(train), train.count())
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0).fit(fit_rows)
-    model = M.chain(*language_stages(), nb)
-    M.save(model, f"{path}/model")
+    model = M.save_and_load(M.chain(*language_stages(), nb), f"{path}/model")
     sides = split.select("id", "is_test")
     scored = model.transform(rows.join(sides, "id", "left"))
     name = F.element_at(F.array(*[F.lit(x) for x in LANGUAGES]), F.col("prediction").cast("int") + 1)

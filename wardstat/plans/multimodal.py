@@ -117,8 +117,7 @@ def train_multimodal(spark: SparkSession, dataset: DataFrame, path: str) -> Data
     all_rows = rows.withColumn("vec", array_to_vector("raw"))
     for name, est in estimators.items():
         fitted = est.fit(feats)
-        model = M.chain(scaler, fitted)
-        M.save(model, f"{path}/models/{name}")
+        model = M.save_and_load(M.chain(scaler, fitted), f"{path}/models/{name}")
         scored = M.probabilities(model.transform(all_rows), list(RISK_CLASSES)).select(
             F.lit(name).alias("model"), "patient_id", "is_test", *RISK_CLASSES, "label"
         ).withColumn("predicted", argmax(F.array(*RISK_CLASSES)))

@@ -62,8 +62,7 @@ def train_risk_models(spark: SparkSession, dataset: DataFrame, path: str) -> Dat
     results = []
     for name, est in estimators(n_train).items():
         fitted = est.fit(features)
-        model = M.chain(*prep, fitted)
-        M.save(model, f"{path}/models/{name}")
+        model = M.save_and_load(M.chain(*prep, fitted), f"{path}/models/{name}")
         scored = M.probabilities(model.transform(rows.where(F.col("is_test"))), ["p0", "p1"])
         preds = scored.select(
             F.lit(name).alias("model"), "hadm_id", "subject_id", "label", F.col("p1").alias("score"),

@@ -64,8 +64,7 @@ def train_text_model(
         featuresCol="features", labelCol="label", weightCol="w", family="multinomial", maxIter=1000,
         regParam=1.0 / total_w, standardization=False,
     ).fit(fit_rows)
-    model = M.chain(*stages, lr)
-    M.save(model, f"{path}/model")
+    model = M.save_and_load(M.chain(*stages, lr), f"{path}/model")
     return model, split
 
 

@@ -65,8 +65,7 @@ def train_stay_models(spark: SparkSession, dataset: DataFrame, path: str) -> Dat
     }
     out = []
     for name, est in models.items():
-        model = M.chain(*prep.stages, est.fit(feats))
-        M.save(model, f"{path}/models/{name}")
+        model = M.save_and_load(M.chain(*prep.stages, est.fit(feats)), f"{path}/models/{name}")
         preds = model.transform(test).select(
             F.lit(name).alias("model"), "hadm_id", "subject_id", "label", "prediction"
         )
