@@ -28,7 +28,8 @@ def with_positions(
     Rows are counted per (key, slab); a running sum over that small table
     gives each slab its offset, and rows are ranked only inside their slab.
     """
-    rows = df.withColumn("_slab", F.floor(F.unix_micros(F.col(time_col)) / F.lit(slab_micros)))
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    rows = df.withColumn("_slab", F.floor(micros / F.lit(slab_micros)))
     counts = rows.groupBy(key, "_slab").agg(F.count(F.lit(1)).alias("_c"))
     per_key = Window.partitionBy(key)
     offsets = counts.select(
