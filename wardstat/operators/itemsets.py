@@ -17,9 +17,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.sources.joins import bounded_broadcast
+from wardstat.session import checkpoint_dir
+from wardstat.sources.joins import bounded_broadcast, spread
 
 MAX_BROADCAST_ITEMSETS = 2_000_000
+# Baskets per task when generating combinations.
+BASKETS_PER_TASK = 20_000
 
 
 def _meets(freq: Column, n: int, min_support: float) -> Column:
@@ -76,8 +79,10 @@ def frequent_itemsets(
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, freq bigint, support double")
 
+    checkpoint_dir(spark)
     singles = b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-    l1 = singles.where(_meets(F.col("freq"), n, min_support))
+    # Each level is materialised once: the next level prunes with it and the union reads it.
+    l1 = singles.where(_meets(F.col("freq"), n, min_support)).checkpoint()
     levels = [l1.select(F.array("item").alias("items"), F.lit(1).alias("size"), "freq")]
     if max_size >= 2:
         l1_items = bounded_broadcast(l1.select("item"), MAX_BROADCAST_ITEMSETS)
@@ -86,28 +91,31 @@ def frequent_itemsets(
         kept = exploded.join(l1_items, "item", "left_semi").groupBy("_bid").agg(
             F.array_sort(F.collect_list("item")).alias("items")
         )
+        # Pairs and triples multiply rows inside each basket: spread baskets over all cores.
+        kept = spread(kept, "_bid", per_task_rows=BASKETS_PER_TASK, n_rows=n).checkpoint()
         pairs = kept.select(F.explode(_pairs(F.col("items"))).alias("items")).groupBy("items").agg(
             F.count(F.lit(1)).alias("freq")
         )
-        l2 = pairs.where(_meets(F.col("freq"), n, min_support)).select("items", F.lit(2).alias("size"), "freq")
+        l2 = pairs.where(_meets(F.col("freq"), n, min_support)).select("items", F.lit(2).alias("size"), "freq").checkpoint()
         levels.append(l2)
         if max_size >= 3:
             l2_keys = bounded_broadcast(l2.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b")), MAX_BROADCAST_ITEMSETS)
-            in_pair = l2_keys.select(F.col("a").alias("item")).unionByName(l2_keys.select(F.col("b").alias("item"))).distinct()
-            kept3 = kept.select("_bid", F.explode("items").alias("item")).join(in_pair, "item", "left_semi")
-            kept3 = kept3.groupBy("_bid").agg(F.array_sort(F.collect_list("item")).alias("items"))
-            cand = kept3.select(F.explode(_triples(F.col("items"))).alias("t")).select(
-                F.col("t")[0].alias("x"), F.col("t")[1].alias("y"), F.col("t")[2].alias("z")
+            # Frequent pairs present in each basket, grouped by their first item: a triple
+            # (x, y, z) needs (x, y) and (x, z) frequent, so only pairs of such y, z are tried.
+            present = kept.select("_bid", F.explode(_pairs(F.col("items"))).alias("p")).select(
+                "_bid", F.col("p")[0].alias("a"), F.col("p")[1].alias("b")
+            ).join(l2_keys, ["a", "b"], "left_semi")
+            heads = present.groupBy("_bid", "a").agg(F.array_sort(F.collect_list("b")).alias("tails"))
+            heads = spread(heads, "_bid", per_task_rows=BASKETS_PER_TASK, n_rows=n)
+            cand = heads.select("a", F.explode(_pairs(F.col("tails"))).alias("t")).select(
+                F.col("a").alias("x"), F.col("t")[0].alias("y"), F.col("t")[1].alias("z")
             )
-            # Apriori pruning: every two-item subset must be frequent.
-            for left, right in (("x", "y"), ("x", "z"), ("y", "z")):
-                cand = cand.join(
-                    l2_keys.withColumnRenamed("a", left).withColumnRenamed("b", right), [left, right], "left_semi"
-                )
+            # The remaining two-item subset must be frequent too.
+            cand = cand.join(l2_keys.withColumnRenamed("a", "y").withColumnRenamed("b", "z"), ["y", "z"], "left_semi")
             triples = cand.groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("freq"))
             l3 = triples.where(_meets(F.col("freq"), n, min_support)).select(
                 F.array("x", "y", "z").alias("items"), F.lit(3).alias("size"), "freq"
-            )
+            ).checkpoint()
             levels.append(l3)
     out = levels[0]
     for lv in levels[1:]:

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from wardstat.functions.columns import key_hash
 from wardstat.session import checkpoint_dir
+from wardstat.sources.joins import spread
 
 MAX_PIVOTS = 1024
 GROUP_ROWS = 2048
@@ -158,18 +159,21 @@ def knn_join(
             d = np.einsum("ijk,ijk->ij", diff, diff)
             if exclude_same_id:
                 d[qid[s:s + step, None] == mid[None, :]] = np.inf
-            for r in range(d.shape[0]):
-                row = d[r]
-                idx = np.nonzero(np.isfinite(row))[0]
-                if not len(idx):
-                    continue
-                pick = idx[np.lexsort((mid[idx], row[idx]))[:k]]
-                out_q += [qid[s + r]] * len(pick)
-                out_m += list(mid[pick])
-                out_d += list(row[pick])
+            order = np.lexsort((np.broadcast_to(mid, d.shape), d), axis=-1)[:, :k]
+            top = np.take_along_axis(d, order, axis=1)
+            rows, cols = np.nonzero(np.isfinite(top))
+            out_q.append(qid[s:s + step][rows])
+            out_m.append(mid[order[rows, cols]])
+            out_d.append(top[rows, cols])
+        if not out_q:
+            return pd.DataFrame({"query_id": [], "id": [], "distance": []})
+        out_q, out_m, out_d = np.concatenate(out_q), np.concatenate(out_m), np.concatenate(out_d)
         return pd.DataFrame({"query_id": out_q, "id": out_m, "distance": out_d})
 
-    found = queries_in.unionByName(members).groupBy("block", "mchunk", "qchunk").applyInPandas(
+    groups = ["block", "mchunk", "qchunk"]
+    n_groups = qchunks.agg(F.sum("_tq")).first()[0] or 1
+    # One distance block per group: spread the groups over all cores.
+    found = spread(queries_in.unionByName(members), *groups, per_task_rows=1, n_rows=min(n_groups, 100_000)).groupBy(*groups).applyInPandas(
         search, "query_id long, id long, distance double"
     )
     w = Window.partitionBy("query_id").orderBy("distance", "id")
