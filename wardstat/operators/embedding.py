@@ -1,10 +1,11 @@
 """Text embeddings computed on executors.
 
 ``hashed_embedding`` is a lexical encoder written as column expressions:
-every token gets a fixed pseudo-random direction (seeded hashes, one per
-dimension), a window of up to ``max_tokens`` tokens is mean-pooled over
-its real tokens only (no padding), and a text's vector is the mean of its
-windows, so the whole text counts. The result is L2-normalised.
+every token gets a fixed pseudo-random sign vector (bit j of one seeded
+64-bit hash gives the sign of dimension j), a window of up to
+``max_tokens`` tokens is mean-pooled over its real tokens only (no
+padding), and a text's vector is the mean of its windows, so the whole
+text counts. The result is L2-normalised.
 
 ``model_embedding`` runs a caller-supplied batch encoder through
 ``predict_batch_udf`` with the same window-and-pool rule; the encoder is
@@ -30,10 +31,11 @@ DIM = 32
 def hashed_embedding(df: DataFrame, id_col: str, text_col: str, dim: int = DIM, max_tokens: int = MAX_TOKENS,
                      seed: int = 42, alias: str = "embedding") -> DataFrame:
     """(id, embedding) for every row with at least one token; others get no row."""
+    if dim > 64:
+        raise ValueError("hashed_embedding supports at most 64 dimensions")
     toks = df.select(id_col, F.posexplode(word_tokens(text_col)).alias("pos", "tok"))
-    comps = [
-        (F.xxhash64(F.lit(seed), F.lit(j), F.col("tok")) / F.lit(float(2**63))).alias(f"_e{j}") for j in range(dim)
-    ]
+    h = F.xxhash64(F.lit(seed), F.col("tok"))
+    comps = [(F.shiftrightunsigned(h, j).bitwiseAND(F.lit(1)) * 2 - 1).cast("double").alias(f"_e{j}") for j in range(dim)]
     per_token = toks.select(id_col, F.floor(F.col("pos") / max_tokens).alias("_w"), *comps)
     windows = per_token.groupBy(id_col, "_w").agg(*[F.avg(f"_e{j}").alias(f"_e{j}") for j in range(dim)])
     texts = windows.groupBy(id_col).agg(*[F.avg(f"_e{j}").alias(f"_e{j}") for j in range(dim)])

@@ -37,6 +37,8 @@ from wardstat.sources.joins import spread
 MAX_PIVOTS = 1024
 GROUP_ROWS = 2048
 SLACK = 1e-9
+# Query copies per distance task.
+ROWS_PER_TASK = 50_000
 
 
 def knn_self_join(
@@ -171,9 +173,9 @@ def knn_join(
         return pd.DataFrame({"query_id": out_q, "id": out_m, "distance": out_d})
 
     groups = ["block", "mchunk", "qchunk"]
-    n_groups = qchunks.agg(F.sum("_tq")).first()[0] or 1
-    # One distance block per group: spread the groups over all cores.
-    found = spread(queries_in.unionByName(members), *groups, per_task_rows=1, n_rows=min(n_groups, 100_000)).groupBy(*groups).applyInPandas(
+    n_copies = q_counts.agg(F.sum("_nq")).first()[0] or 1
+    # Distance blocks are compute-heavy: spread them over all cores, more as copies grow.
+    found = spread(queries_in.unionByName(members), *groups, per_task_rows=ROWS_PER_TASK, n_rows=n_copies).groupBy(*groups).applyInPandas(
         search, "query_id long, id long, distance double"
     )
     w = Window.partitionBy("query_id").orderBy("distance", "id")

@@ -35,6 +35,9 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Keep small shuffles on several cores: row-heavy steps (regexes, hashing,
+        # combinations) are CPU-bound even when their input is a few megabytes.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         # Streaming de-duplication keeps every id seen: keep that state on disk.
