@@ -110,7 +110,7 @@ def train_multimodal(spark: SparkSession, dataset: DataFrame, path: str) -> Data
     estimators = {
         "forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=8, seed=SEED),
         "mlp": MultilayerPerceptronClassifier(
-            featuresCol="features", labelCol="label", layers=[dim, 256, 64, 3], maxIter=300, seed=SEED
+            featuresCol="features", labelCol="label", layers=[dim, 256, 64, 3], maxIter=100, seed=SEED
         ),
     }
     scored_all = []

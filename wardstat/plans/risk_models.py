@@ -23,6 +23,8 @@ from wardstat.sources.sinks import write_and_read
 
 MODEL_NAMES = ("logistic", "boosted_trees", "mlp")
 SEED = 42
+# L-BFGS iterations of the networks; the holdout metrics level off well before this.
+MLP_ITERATIONS = 100
 
 
 def split_patients(dataset: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -44,7 +46,7 @@ def estimators(n_train: int) -> dict:
             subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
         ),
         "mlp": MultilayerPerceptronClassifier(
-            featuresCol="features", labelCol="label", layers=[len(RISK_LABS), 64, 32, 2], maxIter=300, seed=SEED,
+            featuresCol="features", labelCol="label", layers=[len(RISK_LABS), 64, 32, 2], maxIter=MLP_ITERATIONS, seed=SEED,
         ),
     }
 
