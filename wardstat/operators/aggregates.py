@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Quantile sketch accuracy used to bracket a median before the exact pass.
@@ -20,40 +20,49 @@ BRACKET = 5.0 / SKETCH_ACCURACY
 
 
 def exact_median(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, alias: str = "median"
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    alias: str = "median",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact median per group: the mean of the two middle values for an even count.
 
     A plain ``median`` keeps every distinct value of a group in one task. For
     a group that holds a large share of a big table that does not fit, so the
-    median is found in two bounded passes instead:
+    median is found in two passes over the rows with bounded state:
 
     1. A quantile sketch brackets the middle ranks: the values at quantiles
-       0.5 - d and 0.5 + d, where d exceeds the sketch's rank error.
-    2. Only rows inside the bracket are counted per distinct value; the rows
-       below it are just counted. The middle values are then picked by a
-       running count over the few distinct values inside the bracket.
+       0.5 - d and 0.5 + d, where d exceeds the sketch's rank error. The same
+       pass computes the count and any ``extra`` aggregates of the group.
+    2. Each row is tagged below, inside or above the bracket and counted per
+       (group, tag, value inside the bracket). The middle values are picked
+       by a running count over the few distinct values inside the bracket.
 
     Groups whose values are all null get no row; callers join as needed.
     """
     keys = list(group_cols) or ["_all"]
     v = F.col(value_col).cast("double")
-    rows = (df if group_cols else df.withColumn("_all", F.lit(0)))
-    rows = rows.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    rows = df if group_cols else df.withColumn("_all", F.lit(0))
+    rows = rows.where(v.isNotNull() & ~F.isnan(v))
     bounds = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [0.5 - BRACKET, 0.5 + BRACKET], SKETCH_ACCURACY).alias("_q"),
+        F.percentile_approx(v, [0.5 - BRACKET, 0.5 + BRACKET], SKETCH_ACCURACY).alias("_q"),
+        *extra,
     )
-    bounds = bounds.select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    extra_names = [c for c in bounds.columns if c not in (*keys, "_n", "_q")]
+    bounds = bounds.select(*keys, "_n", *extra_names, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     # One bounds row per group; adaptive execution broadcasts it when small.
-    tagged = rows.join(bounds, keys, "inner")
-    below = tagged.where(F.col("_v") < F.col("_lo"))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    n_below = below.groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    per_value = inside.groupBy(*keys, "_v", "_n").agg(F.count(F.lit(1)).alias("_c"))
-    per_value = per_value.join(n_below, keys, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    tagged = rows.select(*keys, v.alias("_v")).join(bounds.select(*keys, "_lo", "_hi"), keys, "inner")
+    tag = F.when(F.col("_v") < F.col("_lo"), 0).when(F.col("_v") > F.col("_hi"), 2).otherwise(1)
+    counts = tagged.groupBy(*keys, tag.alias("_tag"), F.when(tag == 1, F.col("_v")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    below = counts.where(F.col("_tag") == 0).select(*keys, F.col("_c").alias("_below"))
+    inside = counts.where(F.col("_tag") == 1).join(below, keys, "left").join(bounds.select(*keys, "_n"), keys)
+    inside = inside.withColumn("_below", F.coalesce("_below", F.lit(0)))
     w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    run = per_value.withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
+    run = inside.withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
     run = run.withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     # 1-based ranks of the two middle values.
     k1 = F.floor((F.col("_n") + 1) / 2)
@@ -62,7 +71,10 @@ def exact_median(
         F.max(F.when((F.col("_from") <= k1) & (k1 <= F.col("_upto")), F.col("_v"))).alias("_m1"),
         F.max(F.when((F.col("_from") <= k2) & (k2 <= F.col("_upto")), F.col("_v"))).alias("_m2"),
     )
-    return picked.select(*list(group_cols), ((F.col("_m1") + F.col("_m2")) / 2).alias(alias))
+    out = picked.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(alias))
+    if extra_names:
+        out = out.join(bounds.select(*keys, *extra_names), keys)
+    return out.select(*list(group_cols), *extra_names, alias)
 
 
 def ranked_counts(df: DataFrame, col: str, n_alias: str = "n") -> DataFrame:

@@ -76,11 +76,8 @@ def los_dataset_job(spark: SparkSession, root: str) -> DataFrame:
 def los_by_admission_type(dataset: DataFrame) -> DataFrame:
     """Count, mean and exact median stay per admission type as stored."""
     rows = dataset.where(F.col("admission_type").isNotNull())
-    stats = rows.groupBy("admission_type").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("los_days").alias("mean_los")
-    )
-    med = exact_median(rows, ["admission_type"], "los_days", "median_los")
-    return stats.join(med, "admission_type")
+    extra = [F.count(F.lit(1)).alias("n"), F.avg("los_days").alias("mean_los")]
+    return exact_median(rows, ["admission_type"], "los_days", "median_los", extra)
 
 
 def los_by_admission_type_query(spark: SparkSession, root: str) -> DataFrame:
