@@ -2,7 +2,8 @@
 
 The fit is one aggregate: every Arrow batch is reduced in NumPy to its
 count, sum and d x d scatter matrix, and those are summed across tasks.
-Only the d x d matrix reaches the driver, where NumPy finds its eigenvectors; the projection is then a projection of literals on each row.
+Only the d x d matrix reaches the driver, where NumPy finds its
+eigenvectors; the projection is then a projection of literals on each row.
 """
 
 from __future__ import annotations

@@ -88,7 +88,10 @@ def vitals_forecast(spark: SparkSession, vitals: DataFrame, path: str) -> DataFr
         out = model.transform(df)
         return out.withColumn("next", clip(_unscale(F.array(*[F.col(f"pred_{c}") for c in CHANNELS]), lo, span)))
 
-    test = predict(scaled.where(F.col("is_test")))
+    test = write_and_read(
+        spark, predict(scaled.where(F.col("is_test"))).select("patient_id", "position", "target", "next"),
+        f"{path}/holdout_predictions",
+    )
     metrics = multi_output_regression(test, F.col("next"), F.col("target"), len(CHANNELS))
     metrics.write.mode("overwrite").parquet(f"{path}/holdout_metrics")
     latest = split_by_key(latest_window(vitals), ["patient_id"], 0.2, SEED)
@@ -97,3 +100,17 @@ def vitals_forecast(spark: SparkSession, vitals: DataFrame, path: str) -> DataFr
 
 def vitals_forecast_query(spark: SparkSession, root: str) -> DataFrame:
     return vitals_forecast(spark, read_table(spark, root, "vitals"), dataset_dir(spark, "vitals_forecast", root))
+
+
+def forecast_preview(predictions: DataFrame, n: int = 200) -> DataFrame:
+    """True and forecast channels side by side for the first ``n`` holdout windows."""
+    top = predictions.orderBy("patient_id", "position").limit(n)
+    cols = [F.col("target")[i].alias(f"true_{c}") for i, c in enumerate(CHANNELS)]
+    cols += [F.col("next")[i].alias(f"pred_{c}") for i, c in enumerate(CHANNELS)]
+    return top.select("patient_id", "position", *cols)
+
+
+def forecast_preview_query(spark: SparkSession, root: str) -> DataFrame:
+    path = dataset_dir(spark, "vitals_forecast", root)
+    vitals_forecast(spark, read_table(spark, root, "vitals"), path)
+    return forecast_preview(spark.read.parquet(f"{path}/holdout_predictions"))
