@@ -220,3 +220,15 @@ def test_explorer_filters(spark, pattern, expected):
     )
     got = {r.id for r in chats.explore_feedback(df, ["negative", "neutral"], pattern).collect()}
     assert got == (expected | ({5} if pattern == "" else set()))
+
+
+def test_global_positions_match_a_full_sort(spark):
+    from wardstat.operators.ranking import global_positions
+
+    rows = [(i, float((i * 37) % 101) if i % 13 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(5)
+    got = [r.id for r in global_positions(df, "v", True, [F.asc("id")], buckets=16).orderBy("position").collect()]
+    want = [i for i, _ in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
+    assert got == want
+    asc = [r.id for r in global_positions(df, "v", False, [F.asc("id")], buckets=16).orderBy("position").collect()]
+    assert asc == [i for i, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))]

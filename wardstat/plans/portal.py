@@ -8,10 +8,11 @@ latest logout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstat.operators.ranking import global_positions
 from wardstat.session import dataset_dir, list_children, path_exists, run_dir
 from wardstat.sources.tables import read_table
 
@@ -74,11 +75,13 @@ def merge_new_users_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_directory(users: DataFrame) -> DataFrame:
-    """Users newest first, ties by id; ``position`` from 1. No credential columns exist."""
-    w = Window.orderBy(F.desc("created_at"), F.asc("id"))
-    return users.select(
-        F.row_number().over(w).cast("int").alias("position"), "id", "username", "role", "created_at"
-    )
+    """Users newest first, ties by id; ``position`` from 1. No credential columns exist.
+
+    Positions are numbered in quantile buckets of ``created_at``, so the
+    user table is never sorted in a single task.
+    """
+    ranked = global_positions(users, "created_at", True, [F.asc("id")])
+    return ranked.select("position", "id", "username", "role", "created_at")
 
 
 def user_directory_query(spark: SparkSession, root: str) -> DataFrame:
