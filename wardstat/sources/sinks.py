@@ -39,7 +39,11 @@ def write_and_read(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """CSV export with header, UTF-8, every field quoted, white space kept."""
+    """CSV export with header, UTF-8, every field quoted, white space kept.
+
+    With every field quoted, empty text and null are both written as
+    ``""``; ``read_csv`` reads them back as null.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
