@@ -70,7 +70,11 @@ def _brute_dbscan(pts: np.ndarray, w: np.ndarray, eps: float, min_size: int) ->
     return comp
 
 
-def test_density_clusters_match_brute_force(spark):
+@pytest.mark.parametrize("small_graph_edges", [2_000_000, 0])
+def test_density_clusters_match_brute_force(spark, monkeypatch, small_graph_edges):
+    from wardstat.operators import clustering
+
+    monkeypatch.setattr(clustering, "SMALL_GRAPH_EDGES", small_graph_edges)
     rng = np.random.default_rng(7)
     blob = np.r_[rng.normal(0, 0.03, (60, 2)), rng.normal(1, 0.03, (40, 2)), rng.uniform(-2, 3, (25, 2))]
     blob = np.r_[blob, blob[:30]]  # repeated points count once each

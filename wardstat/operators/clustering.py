@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 
 from wardstat.session import checkpoint_dir
 
+# Largest core-point graph labelled inside one task; bigger graphs use propagation rounds.
+SMALL_GRAPH_EDGES = 2_000_000
+
 
 def weighted_points(df: DataFrame, coords: Sequence[str]) -> DataFrame:
     """Distinct coordinate tuples with the number of rows at each (``weight``)."""
@@ -110,7 +116,9 @@ def dbscan(
 
     A point is core when the weight within ``eps`` (itself included) is at
     least ``min_size``. Core points within ``eps`` are linked and labelled by
-    connected components (min-label propagation, checkpointed every round).
+    connected components: union-find inside one task when the core graph
+    has at most ``SMALL_GRAPH_EDGES`` edges (checked), otherwise min-label
+    propagation with pointer jumping, checkpointed every round.
     A non-core point within ``eps`` of a core point takes the cluster of its
     nearest core point. Neighbours are found by joining grid cells of side
     ``eps`` with their adjacent cells, so only nearby pairs are compared.
@@ -138,16 +146,11 @@ def dbscan(
     core_edges = pairs.join(core, pairs.a == core.pid, "left_semi").join(
         core.withColumnRenamed("pid", "b"), "b", "left_semi"
     ).select("a", "b")
-    labels = core.select("pid", F.col("pid").alias("comp"))
-    for _ in range(max_rounds):
-        nxt = core_edges.join(labels.withColumnRenamed("pid", "b"), "b").groupBy("a").agg(
-            F.min("comp").alias("comp")
-        ).withColumnRenamed("a", "pid")
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("comp", "old"), "pid").where(F.col("comp") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
+    n_edges = core_edges.count()
+    if n_edges <= SMALL_GRAPH_EDGES:
+        labels = _components_in_one_task(core_edges)
+    else:
+        labels = _components_by_propagation(core_edges, core, max_rounds)
     border = pairs.join(core.withColumnRenamed("pid", "b"), "b", "left_semi").join(
         core.withColumnRenamed("pid", "a"), "a", "left_anti"
     ).join(labels.withColumnRenamed("pid", "b"), "b").groupBy("a").agg(
@@ -159,3 +162,48 @@ def dbscan(
     )
     labelled = comps.join(numbering, "comp").select("pid", "cluster")
     return pts.join(labelled, "pid", "left").select(*dims, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"))
+
+
+def _components_in_one_task(edges: DataFrame) -> DataFrame:
+    """Connected components of a graph known to have few edges, by union-find in one task."""
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pd.unique(np.concatenate([pdf["a"].to_numpy(np.int64), pdf["b"].to_numpy(np.int64)]))
+        index = {v: i for i, v in enumerate(nodes)}
+        parent = list(range(len(nodes)))
+
+        def find(i):
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        for a, b in zip(pdf["a"].to_numpy(np.int64), pdf["b"].to_numpy(np.int64)):
+            ra, rb = find(index[a]), find(index[b])
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        roots = np.array([find(i) for i in range(len(nodes))])
+        smallest = pd.Series(nodes).groupby(roots).transform("min").to_numpy()
+        return pd.DataFrame({"pid": nodes.astype(np.int64), "comp": smallest.astype(np.int64)})
+
+    # Every core point has its self-edge, so the edges name every node.
+    return edges.select("a", "b").withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(label, "pid long, comp long").checkpoint()
+
+
+def _components_by_propagation(edges: DataFrame, core: DataFrame, max_rounds: int) -> DataFrame:
+    """Connected components by min-label propagation with pointer jumping, checkpointed each round.
+
+    Rounds grow with the log of the component diameter, not the diameter.
+    """
+    labels = core.select("pid", F.col("pid").alias("comp"))
+    for _ in range(max_rounds):
+        step = edges.join(labels.withColumnRenamed("pid", "b"), "b").groupBy("a").agg(
+            F.min("comp").alias("comp")
+        ).withColumnRenamed("a", "pid")
+        jump = step.join(step.select(F.col("pid").alias("comp"), F.col("comp").alias("_up")), "comp", "left")
+        nxt = jump.select("pid", F.least("comp", F.coalesce("_up", "comp")).alias("comp")).checkpoint()
+        changed = nxt.join(labels.withColumnRenamed("comp", "old"), "pid").where(F.col("comp") != F.col("old")).limit(1).count()
+        labels = nxt
+        if changed == 0:
+            break
+    return labels
