@@ -48,7 +48,7 @@ def script_language(text: str):
 
 
 SEED = 42
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def language_stages() -> list:
