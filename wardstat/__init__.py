@@ -7,4 +7,4 @@ returns a DataFrame; nothing is collected to the driver except bounded
 model state and small statistics.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.operators.ranking import global_positions
-from wardstat.session import dataset_dir, list_children, path_exists, run_dir
+from wardstat.session import list_children, path_exists, run_dir
 from wardstat.sources.tables import read_table
 
 USER_SCHEMA = T.StructType(
@@ -70,8 +70,7 @@ def upsert_users(spark: SparkSession, events: DataFrame, path: str) -> DataFrame
 
 
 def merge_new_users_query(spark: SparkSession, root: str) -> DataFrame:
-    path = dataset_dir(spark, "users", root)
-    return upsert_users(spark, read_table(spark, root, "portal_events"), path)
+    return upsert_users(spark, read_table(spark, root, "portal_events"), f"{run_dir(spark, 'users')}/table")
 
 
 def user_directory(users: DataFrame) -> DataFrame:

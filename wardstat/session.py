@@ -86,9 +86,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def dataset_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Output folder of a job for one input table folder, stable across reruns."""
+    """Output folder of a job for one input folder and library version, stable across reruns.
+
+    The version is part of the path, so outputs written by another version
+    of the jobs (models, tables) are never picked up as if they were current.
+    """
+    from wardstat import __version__
+
     slug = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    return output_dir(spark, f"{job}/{slug}")
+    return output_dir(spark, f"{job}/v{__version__}-{slug}")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

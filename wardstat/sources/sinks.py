@@ -17,11 +17,13 @@ def write_table(
     path: str,
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
+    only_written_partitions: bool = False,
 ) -> str:
+    """Write Parquet; with ``only_written_partitions`` an overwrite replaces just the partitions written."""
     writer = df.write.mode(mode)
     if partition_by:
-        # Replace only the partitions this write produces.
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        overwrite = "dynamic" if only_written_partitions else "static"
+        writer = writer.option("partitionOverwriteMode", overwrite).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
