@@ -10,6 +10,9 @@ from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segm
 from wardstat.streaming import chat_streams
 
 CASES = {
+    "patient_holdout_split": (risk.patient_holdout_split_query, risk.PATIENT_HOLDOUT_SPLIT_SQL),
+    "note_sample": (notes.note_sample_query, notes.NOTE_SAMPLE_SQL),
+    "stratified_holdout": (survey.stratified_holdout_query, survey.STRATIFIED_HOLDOUT_SQL),
     "stream_sentiment_totals": (chat_streams.stream_sentiment_totals_query, chat_streams.STREAM_SENTIMENT_TOTALS_SQL),
     "stream_daily_chat_counts": (chat_streams.stream_daily_chat_counts_query, chat_streams.STREAM_DAILY_CHAT_COUNTS_SQL),
     "stream_message_triage": (chat_streams.stream_message_triage_query, chat_streams.STREAM_MESSAGE_TRIAGE_SQL),

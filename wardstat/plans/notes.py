@@ -127,3 +127,10 @@ def note_embedding(notes: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
 
 def note_embedding_query(spark: SparkSession, root: str) -> DataFrame:
     return note_embedding(read_table(spark, root, "notes"))
+
+# The 1,000 notes of lowest seeded key hash, in plain SQL.
+NOTE_SAMPLE_SQL = """
+  select row_id, subject_id, category, "text" from notes
+  order by ('0x' || substr(md5('42:' || cast(row_id as varchar)), 1, 15))::bigint, row_id
+  limit 1000
+"""

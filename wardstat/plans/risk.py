@@ -254,3 +254,10 @@ ADMISSION_ONE_HOT_SQL = """
     list_transform(t.cats, lambda c: cast(coalesce(a.admission_type = c, false) as integer)) as admission_type_vec
   from admissions a, e, t
 """
+
+# Seeded patient holdout (key hash of '42:subject_id' below 0.2 of its range), in plain SQL.
+PATIENT_HOLDOUT_SPLIT_SQL = """
+  select subject_id,
+    ('0x' || substr(md5('42:' || cast(subject_id as varchar)), 1, 15))::bigint / 1152921504606846976.0 < 0.2 as is_test
+  from (select distinct subject_id from admissions)
+"""

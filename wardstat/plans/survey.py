@@ -278,3 +278,19 @@ FEEDBACK_TFIDF_SQL = (
   from w join norm using (facility_id, year, measure_id) where w.weight > 0
 """
 )
+
+# Exact per-class holdout of labelled feedback by seeded key hash, in plain SQL.
+STRATIFIED_HOLDOUT_SQL = (
+    _FEEDBACK
+    + """
+  , lab as (
+    select *, ('0x' || substr(md5('42:' || facility_id || ':' || cast(year as varchar) || ':' || measure_id), 1, 15))::bigint as h
+    from fb where sentiment is not null
+  ), r as (
+    select *, row_number() over (partition by sentiment order by h, facility_id, year, measure_id) as k,
+      count(*) over (partition by sentiment) as c
+    from lab
+  )
+  select facility_id, year, measure_id, sentiment, k <= round(0.2 * c) as is_test from r
+"""
+)
