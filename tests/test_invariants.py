@@ -212,3 +212,14 @@ def test_saved_sentiment_model_reloads(spark, mid, tmp_path):
     a = sorted(sentiment.predict_classes(model, rows).select(*survey.KEY, "predicted").collect())
     saved = spark.read.parquet(str(tmp_path / "holdout_predictions"))
     assert saved.count() > 0 and len(a) == 50
+
+
+def test_daily_stream_with_lateness_bound(spark, mid, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = chat_streams.daily_counts_stream(chat_streams.chat_stream(spark, mid), "3650 days").writeStream.outputMode(
+        "append").format("parquet").option("path", out)
+    chat_streams.run_available(q, ckpt)
+    bounded = {r.date: r["count"] for r in spark.read.parquet(out).collect()}
+    batch = {r.date: r["count"] for r in chat_streams.stream_daily_chat_counts(
+        spark, chat_streams.chat_stream(spark, mid), str(tmp_path / "o2"), str(tmp_path / "c2")).collect()}
+    assert set(bounded) <= set(batch) and all(bounded[d] <= batch[d] for d in bounded)

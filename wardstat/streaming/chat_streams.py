@@ -3,7 +3,8 @@
 Each stream reuses the batch transforms. Delivery copies (equal ``id``) are
 dropped with streaming de-duplication, whose state keeps every id seen;
 the session should use the RocksDB state store so that state lives on
-disk. No watermark is set: a late row still counts on its own date.
+disk. No watermark is set by default: a late row still counts on its own
+date. ``daily_counts_stream`` takes an optional lateness bound instead.
 
 Sinks are restartable. Aggregates run in complete mode and each batch
 overwrites its result table (idempotent per batch); triage results go to
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions import columns as C
-from wardstat.plans.triage import triage_columns
+from wardstat.plans.triage import attach_reply, default_templates, triage_columns
 from wardstat.session import run_dir
 from wardstat.sources.tables import SCHEMAS
 
@@ -65,10 +66,21 @@ def stream_sentiment_totals(spark: SparkSession, stream: DataFrame, out: str, ch
     return spark.read.schema("sentiment string, n long").parquet(out)
 
 
-def daily_counts_stream(stream: DataFrame) -> DataFrame:
+def daily_counts_stream(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Distinct chats per calendar day of ``ts``.
+
+    Without ``lateness`` every late row still counts on its own day and the
+    per-day state is kept. With it (for example ``"2 days"``) a watermark
+    bounds the state: copies are only recognised within that delay and rows
+    later than it are dropped, so totals may then differ from the batch form.
+    """
     ts = C.parse_timestamp("timestamp", C.CHAT_TIME_FORMATS)
-    rows = _unique(stream).select(F.to_date(ts).alias("date")).where(F.col("date").isNotNull())
-    return rows.groupBy("date").agg(F.count(F.lit(1)).alias("count"))
+    if lateness is None:
+        rows = _unique(stream).select(F.to_date(ts).alias("date")).where(F.col("date").isNotNull())
+        return rows.groupBy("date").agg(F.count(F.lit(1)).alias("count"))
+    timed = stream.select("id", ts.alias("ts")).where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    days = timed.dropDuplicatesWithinWatermark(["id"]).groupBy(F.window("ts", "1 day")).agg(F.count(F.lit(1)).alias("count"))
+    return days.select(F.to_date(F.col("window.start")).alias("date"), "count")
 
 
 def stream_daily_chat_counts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -78,17 +90,33 @@ def stream_daily_chat_counts(spark: SparkSession, stream: DataFrame, out: str, c
     return spark.read.schema("date date, count long").parquet(out)
 
 
-def triage_stream(stream: DataFrame) -> DataFrame:
+def triage_stream(stream: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """Triage and reply for each distinct non-blank message: the interaction-log row.
+
+    The reply templates are a small static table joined to the stream.
+    """
     rows = _unique(stream.where(~C.is_blank("user_input")))
-    tri = triage_columns(rows)
-    return tri.select("id", "input_lang", F.col("triage_sentiment").alias("sentiment"))
+    rows = rows.withColumn("ts", C.parse_timestamp("timestamp", C.CHAT_TIME_FORMATS))
+    spark = stream.sparkSession
+    tri = attach_reply(triage_columns(rows), templates if templates is not None else default_templates(spark))
+    return tri.select(
+        "id", "input_lang", F.col("triage_sentiment").alias("sentiment"), "template_lang",
+        F.col("triage_reply").alias("reply"), "ts", "user_input",
+    )
+
+
+TRIAGE_LOG_SCHEMA = (
+    "id long, input_lang string, sentiment string, template_lang string, reply string, ts timestamp, user_input string"
+)
 
 
-def stream_message_triage(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Triage every non-blank message once into the file sink at ``out``."""
-    builder = triage_stream(stream).writeStream.outputMode("append").format("parquet").option("path", out)
+def stream_message_triage(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, templates: DataFrame | None = None
+) -> DataFrame:
+    """Triage, answer and log every non-blank message once into the file sink at ``out``."""
+    builder = triage_stream(stream, templates).writeStream.outputMode("append").format("parquet").option("path", out)
     run_available(builder, checkpoint)
-    return spark.read.schema("id long, input_lang string, sentiment string").parquet(out)
+    return spark.read.schema(TRIAGE_LOG_SCHEMA).parquet(out).select("id", "input_lang", "sentiment")
 
 
 def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
