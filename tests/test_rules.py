@@ -232,3 +232,22 @@ def test_global_positions_match_a_full_sort(spark):
     assert got == want
     asc = [r.id for r in global_positions(df, "v", False, [F.asc("id")], buckets=16).orderBy("position").collect()]
     assert asc == [i for i, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))]
+
+
+def test_small_column_rules(spark):
+    df = spark.createDataFrame(
+        [("Positive", dt.datetime(2026, 1, 2, 3, 4, 5, 600000), [0.6, 0.8], 0.5, [0.2, 0.7, 0.7], "TA "),
+         ("2", dt.datetime(2026, 1, 2), [], 0.49, [0.9, 0.1, 0.0], "ca"),
+         ("neg-ish", dt.datetime(2026, 1, 2), [3.0], None, [0.1, 0.1, 0.8], None)],
+        "s string, t timestamp, samples array<double>, p double, scores array<double>, lang string",
+    )
+    got = df.select(
+        C.normalize_sentiment("s").alias("s"), C.format_timestamp("t", "iso").alias("iso"), C.format_timestamp("t", "day").alias("day"),
+        C.signal_energy("samples").alias("level"), C.decide("p").alias("d"), C.argmax(F.col("scores")).alias("k"),
+        C.clamp_language("lang").alias("lang"), C.emotion_score(C.normalize_label("s", "unknown")).alias("score"),
+    ).collect()
+    assert [r.s for r in got] == ["positive", "positive", "negative"]
+    assert got[0].iso == "2026-01-02T03:04:05.600000" and got[1].day == "2026-01-02"
+    assert [r.level for r in got] == [100, 0, 100] and [r.d for r in got] == [1, 0, None]
+    assert [r.k for r in got] == [1, 0, 2] and [r.lang for r in got] == ["ta", "en", "en"]
+    assert [r.score for r in got] == [90, 50, 50]

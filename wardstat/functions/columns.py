@@ -73,6 +73,14 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = CLINICAL_TIME_FORM
     return F.coalesce(*[F.try_to_timestamp(col(c), F.lit(f)) for f in formats])
 
 
+# Renderings of a timestamp: to the second, the calendar day, and ISO with microseconds.
+TIME_RENDERINGS = {"second": "yyyy-MM-dd HH:mm:ss", "day": "yyyy-MM-dd", "iso": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def format_timestamp(c: str | Column, style: str = "second") -> Column:
+    return F.date_format(col(c), TIME_RENDERINGS[style])
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) / 1_000_000 - F.unix_micros(start) / 1_000_000
 
@@ -328,6 +336,11 @@ def dot(a: Column, b: Column) -> Column:
     )
 
 
+def decide(probability: str | Column, threshold: float = 0.5) -> Column:
+    """1 when the positive-class probability reaches ``threshold``, else 0."""
+    return (col(probability) >= F.lit(threshold)).cast("int")
+
+
 def argmax(scores: Column) -> Column:
     """Index of the largest entry (lowest index on ties), from 0."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
