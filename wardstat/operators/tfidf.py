@@ -45,6 +45,7 @@ def idf(df_col, n_docs: int):
 
 def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: Sequence[str], n_docs: int) -> DataFrame:
     """Unit-length TF-IDF weights per (document, vocabulary term)."""
+    # The vocabulary has at most max_features rows: broadcast.
     w = counts.join(F.broadcast(vocab.select("term", "df")), "term").withColumn(
         "weight", F.col("tf") * idf(F.col("df"), n_docs)
     )

@@ -128,8 +128,10 @@ def recent_chats(chats: DataFrame, users: DataFrame, n: int = 500) -> DataFrame:
         F.min(F.struct("created_at", "username")).alias("_first")
     ).select(F.col("id").alias("user_id"), F.col("_first.username").alias("username"))
     top = newest(chats, n)
-    # ``top`` has at most n rows, a bound fixed by the caller: broadcast it.
-    joined = F.broadcast(top).join(names, "user_id", "left")
+    # ``top`` has at most n rows, a bound fixed by the caller: its ids are broadcast
+    # to cut the user table down to those accounts before the outer join.
+    wanted = F.broadcast(top.select("user_id").where(F.col("user_id").isNotNull()).distinct())
+    joined = top.join(names.join(wanted, "user_id", "left_semi"), "user_id", "left")
     return joined.select(
         "rank", "id", "user_id", "username", "ts", "lang", "sentiment", "reply", "user_input"
     )

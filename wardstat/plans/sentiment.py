@@ -55,6 +55,7 @@ def train_text_model(
     stages = [clean, *tfidf_stages(vocab, n_docs, "clean", "features")]
     weights = class_weights(train).select("sentiment", F.col("weight").alias("w"))
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("sentiment")) - 1
+    # One weight row per class: broadcast.
     fit_rows = M.chain(*stages).transform(train.join(F.broadcast(weights), "sentiment")).withColumn(
         "label", index.cast("double")
     )
