@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
@@ -80,13 +80,5 @@ def tfidf_stages(vocab_rows: list, n_docs: int, text: str, features: str = "feat
 
 
 def tfidf_pipeline(vocab_rows: list, n_docs: int, text: str, features: str = "features", clean_sql: str | None = None) -> PipelineModel:
-    stages = tfidf_stages(vocab_rows, n_docs, text, features, clean_sql)
-    return Pipeline(stages=stages).fit(_empty_for(stages))
-
-
-def _empty_for(stages):
-    # Every stage is already fitted; Pipeline.fit only chains them.
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame([], "x string")
+    """The fitted TF-IDF stages as one pipeline model."""
+    return PipelineModel(stages=tfidf_stages(vocab_rows, n_docs, text, features, clean_sql))
