@@ -62,7 +62,11 @@ def chat_log_ingest(spark: SparkSession, chats: DataFrame, path: str) -> DataFra
     and never adds rows twice.
     """
     log = ingest_frame(chats)
-    dated = write_and_read(spark, log.where(F.col("ts").isNotNull()), f"{path}/log", ["log_date"])
+    # Contiguous date ranges per task keep one file per date and task; the id in
+    # the range key splits a very busy date over several tasks.
+    n = spark.sparkContext.defaultParallelism
+    dated = log.where(F.col("ts").isNotNull()).repartitionByRange(n, "log_date", "id")
+    dated = write_and_read(spark, dated, f"{path}/log", ["log_date"])
     undated = write_and_read(spark, log.where(F.col("ts").isNull()), f"{path}/quarantine")
     return dated.select(*log.columns).unionByName(undated.select(*log.columns))
 
