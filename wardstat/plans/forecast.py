@@ -23,7 +23,7 @@ from wardstat.operators.metrics import multi_output_regression
 from wardstat.operators.sampling import split_by_key
 from wardstat.operators.scaling import fit_minmax, stats_table
 from wardstat.plans.vitals import CHANNELS, complete_readings, latest_window, vitals_windows
-from wardstat.session import dataset_dir
+from wardstat.session import dataset_dir, path_exists
 from wardstat.sources.sinks import write_and_read
 from wardstat.sources.tables import read_table
 
@@ -111,6 +111,8 @@ def forecast_preview(predictions: DataFrame, n: int = 200) -> DataFrame:
 
 
 def forecast_preview_query(spark: SparkSession, root: str) -> DataFrame:
+    """Preview of the forecaster's holdout; trains it first unless this version already did."""
     path = dataset_dir(spark, "vitals_forecast", root)
-    vitals_forecast(spark, read_table(spark, root, "vitals"), path)
+    if not path_exists(spark, f"{path}/holdout_metrics/_SUCCESS"):
+        vitals_forecast(spark, read_table(spark, root, "vitals"), path)
     return forecast_preview(spark.read.parquet(f"{path}/holdout_predictions"))
