@@ -97,13 +97,20 @@ def stats_from_table(table: DataFrame) -> dict[str, dict]:
     return out
 
 
-def categories(df: DataFrame, col: str) -> list[str]:
+MAX_CATEGORIES = 10_000
+
+
+def categories(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
     """Sorted distinct non-null values (code point order) of a categorical column.
 
-    The list is fitted state like an indexer's labels: one entry per
-    category, so it is as small as the column's cardinality.
+    The list is fitted state like an indexer's labels, one entry per
+    category. A column with more than ``max_categories`` values is not a
+    category for indicator encoding and raises instead of filling the driver.
     """
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_categories + 1).collect()
+    if len(values) > max_categories:
+        raise ValueError(f"{col} has more than {max_categories} distinct values")
+    return sorted(r[0] for r in values)
 
 
 def one_hot(col: str, cats: Sequence[str]):
