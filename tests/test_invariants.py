@@ -208,10 +208,13 @@ def test_saved_sentiment_model_reloads(spark, mid, tmp_path):
     sv = read_table(spark, mid, "survey")
     sentiment.sentiment_training(spark, sv, str(tmp_path))
     model = PipelineModel.load(str(tmp_path / "model"))
-    rows = sentiment.survey_training_rows(sv).limit(50)
-    a = sorted(sentiment.predict_classes(model, rows).select(*survey.KEY, "predicted").collect())
     saved = spark.read.parquet(str(tmp_path / "holdout_predictions"))
-    assert saved.count() > 0 and len(a) == 50
+    again = sentiment.predict_classes(model, saved.drop("predicted")).select(*survey.KEY, "predicted")
+    assert saved.count() > 0
+    assert sorted(again.collect()) == sorted(saved.select(*survey.KEY, "predicted").collect())
+    report = spark.read.parquet(str(tmp_path / "report")).toPandas().set_index("class")
+    assert report.loc["weighted avg", "support"] == saved.count()
+
 
 
 def test_daily_stream_with_lateness_bound(spark, mid, tmp_path):
