@@ -23,8 +23,8 @@ from wardstat.sources.sinks import write_and_read
 
 MODEL_NAMES = ("logistic", "boosted_trees", "mlp")
 SEED = 42
-# L-BFGS iterations of the networks; the holdout metrics level off well before this.
-MLP_ITERATIONS = 100
+# L-BFGS iterations of the network; fewer leave it under-fitted on small cohorts.
+MLP_ITERATIONS = 300
 
 
 def split_patients(dataset: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
