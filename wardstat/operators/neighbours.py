@@ -81,7 +81,8 @@ def knn_join(
     n = corp.count()
     if n == 0:
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
-    n_piv = int(min(max_pivots, max(k + 1, math.ceil(math.sqrt(n)))))
+    # A corpus that fits one distance block needs no pruning: one pivot, one block.
+    n_piv = 1 if n <= group_rows else int(min(max_pivots, max(k + 1, math.ceil(math.sqrt(n)))))
     piv_rows = corp.withColumn("_h", key_hash(seed, "id")).orderBy("_h", "id").limit(n_piv).select("id", "vec").collect()
     piv_ids = np.array([r["id"] for r in piv_rows], dtype=np.int64)
     piv = np.array([r["vec"] for r in piv_rows], dtype=np.float64)
