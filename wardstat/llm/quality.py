@@ -27,6 +27,8 @@ from wardstat.llm.hashing import RangeHasher, mix
 ORDER, BITS = 4, 5
 #: Distance of the band from the quartiles, in interquartile ranges.
 FENCE = 3.0
+#: The fewer words, the more perplexity varies by chance: at this many the band is wider by the root of two.
+SHORT_WORDS = 100
 MIN_WORDS = 20
 MAX_REPEATED = 30
 WINDOW = 8
@@ -194,13 +196,13 @@ def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
         .groupBy(F.col("lang").alias("of_lang"))
         .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
     )
-    width = fence * (F.col("q")[1] - F.col("q")[0])
-    bands = quartiles.select("of_lang", (F.col("q")[0] - width).alias("lowest"), (F.col("q")[1] + width).alias("highest"))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
+    low, high = F.col("q")[0], F.col("q")[1]
+    width = fence * (high - low) * F.sqrt(1 + F.lit(SHORT_WORDS) / F.col("n_words"))
+    inside = F.coalesce(F.col("log_perplexity").between(low - width, high + width), F.lit(True))
     return (
-        rows.join(bands, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+        rows.join(quartiles, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .drop("of_lang", "lowest", "highest")
+        .drop("of_lang", "q")
     )
 
 
