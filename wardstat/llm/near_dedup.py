@@ -9,9 +9,9 @@ similarity of 0.75 on. One hash function gives each set a sketch, its ``K`` leas
   filtering). Lines and passages that many documents hold are therefore seldom listed.
 * In every list, each class meets the list's smallest id, and the pair that meets most
   often is checked for each class: one pair per class, however large a group of copies is.
-* Where a list still holds classes that these links don't join, all its pairs across groups
-  are checked. Before texts are compared, the similarity estimated from the union of both
-  sketches drops pairs that are far from linked.
+* Where a list still holds classes that these links don't join, the pairs across groups that
+  sizes and known distances allow are estimated from the union of both sketches. Texts are
+  compared where the estimate doesn't rule out a link.
 
 A linked pair of long sets escapes with a chance below 1 in 10^6. Texts that are null or have no
 words have an empty set and no links. Rows that repeat a ``doc_id`` are folded into one
@@ -32,9 +32,9 @@ from wardstat.llm.corpus import byte_blocks, large_text, one_text_per_id, read_d
 from wardstat.llm.hashing import RangeHasher, mix
 
 WORDS, SIMILAR = 5, 75
-K = 32
-#: Linked sets share at least so many of K retained values, but for a chance below 1 in 10^6.
-SHARED = 11
+K = 64
+#: Standard errors by which the overlap of linked sketches may fall short: a chance of about 1 in 10^6.
+ERRORS = 4.9
 NO_ID = -(1 << 63)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -87,8 +87,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full sets are similar enough."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of the intersection and of the union of both texts' full sets."""
     for block in byte_blocks(batches):
         ours, of = shingle_sets(block.column("text"))
         theirs, other = shingle_sets(large_text(block.column("other")))
@@ -97,32 +97,49 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, row = values[order], row[order]
         both = np.bincount(row[1:][(values[1:] == values[:-1]) & (row[1:] == row[:-1])], minlength=block.num_rows)
         union = np.bincount(row, minlength=block.num_rows) - both
-        linked = pa.array((100 * both >= SIMILAR * union) & (union > 0))
-        yield pa.RecordBatch.from_arrays([block.column("a").filter(linked), block.column("b").filter(linked)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(both), pa.array(union)], ["a", "b", "common", "total"])
 
 
-def _confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that pass the sketch estimate and then the comparison of their full sets."""
-    side = lambda name, other: classes.select(F.col("doc_id").alias(name), F.col("sketch").alias(other))
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``common`` and ``total``, the sizes of their sets' intersection and union."""
+    first, second = docs.withColumnsRenamed({"doc_id": "a"}), docs.withColumnsRenamed({"doc_id": "b", "text": "other"})
+    texts = pairs.join(first, "a").join(second, "b")
+    return scratch_table(texts.mapInArrow(_compare, "a long, b long, common long, total long"), "near_pairs")
+
+
+def _linked(compared: DataFrame) -> DataFrame:
+    return compared.filter(100 * F.col("common") >= SIMILAR * F.col("total")).select("a", "b")
+
+
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs whose similarity, estimated from the union of their sketches, doesn't rule out a link."""
+    side = lambda name, sketch: classes.select(F.col("doc_id").alias(name), F.col("sketch").alias(sketch), F.col("n_shingles").alias(f"n_{name}"))
     least = F.slice(F.sort_array(F.array_union("x", "y")), 1, K)
-    shared = F.size(F.array_intersect(least, F.array_intersect("x", "y")))
-    # Sets no larger than a sketch are known in full, others within five standard errors.
-    likely = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(shared >= F.size(least) * SHARED / K).select("a", "b")
-    texts = docs.select("doc_id", "text")
-    with_text = likely.join(texts.withColumnsRenamed({"doc_id": "a"}), "a").join(texts.withColumnsRenamed({"doc_id": "b", "text": "other"}), "b")
-    return scratch_table(with_text.mapInArrow(_confirm, "a long, b long"), "near_links")
+    shared = F.size(F.array_intersect(F.array_intersect(least, F.col("x")), F.col("y")))
+    needed = F.least(_least_shared(F.col("n_a")), _least_shared(F.col("n_b")))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(shared >= needed).select("a", "b")
+
+
+def _least_shared(n: Column) -> Column:
+    """Retained values that a set of ``n`` shingles shares with any set it is linked to, at least.
+
+    Of the K least values of both sets' union, three quarters are common on average. The
+    smaller the union, the less this varies; small sets are known in full.
+    """
+    mean = K * SIMILAR / 100
+    error = F.sqrt(mean * (1 - SIMILAR / 100) * F.greatest(1 - F.lit(mean) / n, F.lit(0.0)))
+    return F.least(F.ceil(n * SIMILAR / 100), F.floor(mean - ERRORS * error))
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """``(value, doc_id)``: each class under its rarest retained values, without those that no other class has."""
+    """``(value, doc_id, n_shingles)``: each class under its rarest retained values, without those that no other class has."""
     values = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("held")).filter("held > 1")
     hits = values.join(common, "value").groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("hits"))
     n = F.col("n_shingles")
-    needed = F.when(n * 100 <= K * SIMILAR, F.ceil(n * SIMILAR / 100)).otherwise(SHARED)
-    prefix = F.least(n, F.lit(K)) - needed + 1
+    prefix = F.least(n, F.lit(K)) - _least_shared(n) + 1
     room = F.greatest(prefix - (F.least(n, F.lit(K)) - F.size("hits")), F.lit(0)).cast("int")
-    return hits.select("doc_id", F.explode(F.slice("hits", F.lit(1), room)).alias("hit")).select("hit.value", "doc_id")
+    return hits.select("doc_id", "n_shingles", F.explode(F.slice("hits", F.lit(1), room)).alias("hit")).select("hit.value", "doc_id", "n_shingles")
 
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
@@ -132,15 +149,24 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
     return met.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("head", F.struct("lists", -F.col("head"))).alias("b"))
 
 
-def _open_pairs(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a list but that ``links`` (from each class to at most one other) don't join."""
-    upper = links.select(F.col("a").alias("b"), F.col("b").alias("upper"))
-    groups = links.join(upper, "b", "left").select(F.col("a").alias("doc_id"), F.coalesce("upper", "b").alias("known"))
-    placed = lists.join(groups, "doc_id", "left").select("value", "doc_id", F.coalesce("known", "doc_id").alias("known"))
+def _open_pairs(lists: DataFrame, first: DataFrame) -> DataFrame:
+    """Pairs that share a list, may be linked, and aren't joined by links of ``first``, directly or through others.
+
+    Sets of too different size can't be linked. Nor can sets whose distances to one third set
+    differ by more than a link's distance, as 1 - similarity is a metric.
+    """
+    groups = connected_components(_linked(first)).select(F.col("node").alias("doc_id"), "component")
+    heads = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"), (1 - F.col("common") / F.col("total")).alias("distance"))
+    placed = lists.join(groups, "doc_id", "left").join(heads, "doc_id", "left").select(
+        "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("known"),
+        F.coalesce("head", "doc_id").alias("head"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
+    )
     mixed = placed.groupBy("value").agg(F.min("known").alias("least"), F.max("known").alias("most")).filter("least != most").select("value")
-    placed = placed.join(mixed, "value")
-    other = placed.select("value", F.col("doc_id").alias("b"), F.col("known").alias("known_b"))
-    return placed.join(other, "value").filter("known > known_b").select(F.col("doc_id").alias("a"), "b").distinct()
+    x, y = placed.join(mixed, "value").alias("x"), placed.alias("y")
+    sizes = (100 * F.col("x.n_shingles") >= SIMILAR * F.col("y.n_shingles")) & (100 * F.col("y.n_shingles") >= SIMILAR * F.col("x.n_shingles"))
+    apart = F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - SIMILAR / 100 + 1e-9
+    possible = (F.col("x.known") > F.col("y.known")) & sizes & ~((F.col("x.head") == F.col("y.head")) & apart)
+    return x.join(y, (F.col("x.value") == F.col("y.value")) & possible).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -153,10 +179,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     classes = firsts.select(F.col("class_id").alias("doc_id")).join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
     lists = scratch_table(_inverted_lists(classes), "sketch_lists")
-    links = _confirmed_links(_first_pairs(lists), classes, docs)
-    further = scratch_table(_open_pairs(lists, links), "open_pairs")
+    first = _compared(_first_pairs(lists), docs)
+    further = scratch_table(_likely(_open_pairs(lists, first), classes), "open_pairs")
+    links = _linked(first)
     if not further.isEmpty():
-        links = links.unionByName(_confirmed_links(further, classes, docs))
+        links = links.unionByName(_linked(_compared(further, docs)))
     found = connected_components(links).withColumnRenamed("node", "class_id")
     component: Column = F.coalesce("component", "class_id", "doc_id")
     named = lambda c: F.nullif(c, F.lit(NO_ID))
