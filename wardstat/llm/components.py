@@ -9,7 +9,7 @@ from wardstat.llm.corpus import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node in ``links`` (``a``, ``b``); the component is its smallest node.
+    """``(node, component)`` for the nodes of ``links`` (``a``, ``b``) but each component's smallest, which names it.
 
     Large-star and small-star steps take turns: each moves links towards the smallest
     neighbour until only links to the smallest node of each component remain.

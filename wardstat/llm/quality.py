@@ -197,7 +197,7 @@ def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
         .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
     )
     low, high = F.col("q")[0], F.col("q")[1]
-    width = fence * (high - low) * F.sqrt(1 + F.lit(SHORT_WORDS) / F.col("n_words"))
+    width = fence * (high - low) * F.sqrt(1 + F.lit(SHORT_WORDS) / F.greatest("n_words", F.lit(1)))
     inside = F.coalesce(F.col("log_perplexity").between(low - width, high + width), F.lit(True))
     return (
         rows.join(quartiles, F.col("lang").eqNullSafe(F.col("of_lang")), "left")

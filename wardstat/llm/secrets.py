@@ -35,6 +35,8 @@ ALPHABETS = {
 }
 FALSE_RATE = 0.01
 LEVELS = 40
+#: Length classes are powers of two times 5 characters; this one is beyond any text.
+LONGEST = 30
 SPAN = "struct<start: int, kind: string, end: int>"
 
 
@@ -125,6 +127,11 @@ def random_token_cuts(docs: DataFrame) -> DataFrame:
     counts = tokens.groupBy("size", "level").agg(
         F.sum(F.col("plain").cast("long")).alias("words"), F.sum((~F.col("plain")).cast("long")).alias("keys")
     )
+    # Longer words pass less easily, so each word speaks for its own class and the longer ones.
+    words = counts.select(F.explode(F.sequence("size", F.lit(LONGEST))).alias("size"), "level", "words", F.lit(0).alias("keys"))
+    counts = words.unionByName(counts.select("size", "level", F.lit(0).alias("words"), "keys")).groupBy("size", "level").agg(
+        F.sum("words").alias("words"), F.sum("keys").alias("keys")
+    )
     size = Window.partitionBy("size")
     above = size.orderBy(F.desc("level"))
     rated = counts.select(
