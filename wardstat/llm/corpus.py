@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstat.session import run_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Removal of repeated substrings: every byte of a 100-byte string that also starts earlier goes.
 
 The corpus' suffix array would hold one entry per byte. Here a window of 100
-bytes is found by its anchor, the 32-byte string in it with the least hash, so equal
-windows have equal anchors. An anchor serves a run of about 35 windows.
+bytes is found by its anchor, the 48-byte string in it with the least hash, so equal
+windows have equal anchors. An anchor serves a run of about 27 windows.
 
 1. Tasks list anchors with a hash of all bytes that their windows cover. Where that
    hash is known from an earlier place, the whole run repeats. Where only the anchor
    is, some of its windows may repeat, mostly at the edges of copied passages.
 2. The windows of these open runs are sorted, text block by text block, by deep-shallow
    suffix sorting. Of equal windows in a block the first is compared with those of
-   other blocks by a 128-bit hash.
+   other blocks by a 96-bit hash.
 3. Repeated windows go back to their documents, which are cut and hashed.
 
 A block reports a string once however often it holds it, so that strings in a third of
@@ -33,7 +33,7 @@ from wardstat.llm.corpus import BLOCK_BYTES, byte_blocks, one_text_per_id, ragge
 from wardstat.llm.hashing import RangeHasher, mix
 from wardstat.llm.suffixes import sort_substrings
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 NO_ID = -(1 << 63)
 PLACE = (1 << 24) - 1
 REPEATED, OPEN, UNKNOWN = 2, 1, 0
@@ -113,7 +113,7 @@ def _runs_of(column: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of the open runs: first ones of their kind with their hash, others as repeated."""
+    """Windows of the open runs: first ones of their kind with their hash, others as repeated, with ``-1 - first``."""
     for block in byte_blocks(batches):
         block = block.sort_by("doc_id")
         raw, offsets = text_bytes(block.column("text"))
@@ -127,9 +127,13 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         row = np.searchsorted(offsets, starts, "right") - 1
         ids = block.column("doc_id").to_numpy(zero_copy_only=False)[row]
         low[repeated] = mix(starts[repeated].astype(np.uint64) + ids[repeated].astype(np.uint64))
+        first = starts - offsets[row]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), pa.array(ids), pa.array(starts - offsets[row]), pa.array(repeated)],
-            ["low", "high", "doc_id", "first", "repeated"],
+            [
+                pa.array(low.view(np.int64)), pa.array((high >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(ids),
+                pa.array(np.where(repeated, -1 - first, first)),
+            ],
+            ["low", "high", "doc_id", "first"],
         )
 
 
@@ -169,10 +173,12 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     windows = (
         docs.join(gathered(runs.filter(F.col("state") == OPEN)), "doc_id", "left")
         .filter("runs is not null")
-        .mapInArrow(_open_windows, "low long, high long, doc_id long, first long, repeated boolean")
+        .mapInArrow(_open_windows, "low long, high int, doc_id long, first long")
     )
     place = F.row_number().over(Window.partitionBy("low", "high").orderBy("doc_id", "first"))
-    again = windows.withColumn("place", place).filter("repeated or place > 1").select("doc_id", "first", F.lit(1).alias("size"))
+    again = windows.withColumn("place", place).filter("first < 0 or place > 1").select(
+        "doc_id", F.when(F.col("first") < 0, -1 - F.col("first")).otherwise(F.col("first")).alias("first"), F.lit(1).alias("size")
+    )
     repeated = runs.filter(F.col("state") == REPEATED).select("doc_id", "first", "size").unionByName(again)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     cut = docs.join(gathered(repeated), "doc_id", "left").mapInArrow(_cut, schema)
