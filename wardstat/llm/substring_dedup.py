@@ -75,7 +75,7 @@ def _anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchored runs with what the block alone says of them; neighbouring repeated runs are joined."""
+    """Anchored runs with what the block alone says of them, as ``sized``: 4 * size + state; neighbouring repeated runs are joined."""
     for batch in byte_blocks(batches):
         for raw, offsets, ids, shift in _pieces(batch.sort_by("doc_id")):
             first, size, anchor, content = _anchored_runs(raw, offsets)
@@ -97,10 +97,10 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor[spread] = mix(first[spread].astype(np.uint64) + ids[row[spread]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[row]),
-                    pa.array(first - offsets[row] + shift), pa.array(size.astype(np.int32)), pa.array(state),
+                    pa.array(anchor.view(np.int64)), pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    pa.array(ids[row]), pa.array(first - offsets[row] + shift), pa.array((size * 4 + state).astype(np.int32)),
                 ],
-                ["anchor", "content", "doc_id", "first", "size", "state"],
+                ["anchor", "content", "doc_id", "first", "sized"],
             )
 
 
@@ -161,13 +161,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Per document its size, the bytes and spans removed, and the bytes kept (``kept``, binary) with their SHA-256."""
     docs = one_text_per_id(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
-    listed = docs.mapInArrow(_list_runs, "anchor long, content long, doc_id long, first long, size int, state byte")
+    listed = docs.mapInArrow(_list_runs, "anchor long, content int, doc_id long, first long, sized int")
     anchor = Window.partitionBy("anchor")
     seen = F.lag("content").over(anchor.orderBy("content", "doc_id", "first")).eqNullSafe(F.col("content"))
     differ = F.min("content").over(anchor) != F.max("content").over(anchor)
-    state = F.when(F.col("state") > UNKNOWN, F.col("state")).when(seen, REPEATED).when(differ, OPEN).otherwise(UNKNOWN)
+    listed_as = F.col("sized") % 4
+    state = F.when(listed_as > UNKNOWN, listed_as).when(seen, REPEATED).when(differ, OPEN).otherwise(UNKNOWN)
     runs = scratch_table(
-        listed.select("doc_id", "first", "size", state.cast("int").alias("state")).filter(F.col("state") > UNKNOWN), "repeated_runs"
+        listed.select("doc_id", "first", F.floor(F.col("sized") / 4).cast("int").alias("size"), state.cast("int").alias("state")).filter(F.col("state") > UNKNOWN), "repeated_runs"
     )
     gathered = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
     windows = (
