@@ -16,10 +16,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", app_name="wardstat-tests", shuffle_partitions=8)
+    shared = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="wardstat-ckpt-")}
+    session = build_session(master="local[8]", app_name="wardstat-tests", shuffle_partitions=8, extra=shared)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wardstat-ckpt-"))
     session.conf.set("wardstat.output.dir", tempfile.mkdtemp(prefix="wardstat-out-"))
     yield session
 

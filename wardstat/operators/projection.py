@@ -53,7 +53,8 @@ def fit_pca(df: DataFrame, vec_col: str | Column, dim: int, k: int = 2) -> dict:
     order = np.argsort(values)[::-1][:k]
     axes = vectors[:, order].T.copy()
     for a in axes:
-        if a[np.argmax(np.abs(a))] < 0:
+        # Of entries that tie for the largest, the first decides: rounding must not choose the sign.
+        if a[np.argmax(np.abs(a) >= np.abs(a).max() - 1e-9)] < 0:
             a *= -1
     return {"mean": mean.tolist(), "axes": axes.tolist(), "variance": values[order].tolist()}
 

@@ -41,7 +41,8 @@ def feature_stages() -> list:
         inputCols=["ethnicity", "admission_type"], outputCols=["eth_i", "type_i"],
         handleInvalid="keep", stringOrderType="alphabetAsc",
     )
-    onehot = OneHotEncoder(inputCols=["eth_i", "type_i"], outputCols=["eth_v", "type_v"], dropLast=True, handleInvalid="keep")
+    # The indexer puts unseen values last; dropping that slot gives them all zeros.
+    onehot = OneHotEncoder(inputCols=["eth_i", "type_i"], outputCols=["eth_v", "type_v"], dropLast=True, handleInvalid="error")
     numeric = VectorAssembler(inputCols=["age_d", "gender_filled"], outputCol="num")
     scale = StandardScaler(inputCol="num", outputCol="num_z", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["num_z", "gender_missing", "eth_v", "type_v"], outputCol="features")

@@ -114,6 +114,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it is absent."""
     fs, hpath = _fs(spark, path)

@@ -77,12 +77,12 @@ def detect_text_label(df: DataFrame) -> DataFrame:
     out = df
     lower = {c: c.lower() for c in df.columns}
     if "text" not in df.columns:
-        hit = next((c for k in TEXT_KEYWORDS for c in df.columns if k in lower[c]), None)
+        hit = next((c for c in df.columns if any(k in lower[c] for k in TEXT_KEYWORDS)), None)
         if hit is None:
             raise ValueError(f"no text column among {df.columns}")
         out = out.withColumnRenamed(hit, "text")
     if "sentiment" not in out.columns:
-        hit = next((c for k in LABEL_KEYWORDS for c in out.columns if k in c.lower() and c != "text"), None)
+        hit = next((c for c in out.columns if c != "text" and any(k in c.lower() for k in LABEL_KEYWORDS)), None)
         if hit is not None:
             out = out.withColumnRenamed(hit, "sentiment")
     return out

@@ -36,8 +36,7 @@ def write_and_read(
 ) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back with its schema."""
     write_table(df, path, partition_by)
-    back = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:

@@ -21,31 +21,46 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import columns as C
 from wardstat.plans.triage import attach_reply, default_templates, triage_columns
-from wardstat.session import run_dir
+from wardstat.session import dataset_dir, is_folder, list_children
 from wardstat.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def chat_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None, name: str = "chats") -> DataFrame:
-    """The chat table files under ``folder`` read as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["chats"]).option("pathGlobFilter", f"{name}.parquet")
+    """The chat table under ``folder`` read as a stream, with the declared schema.
+
+    A table stored as a folder is read with whatever files arrive in it; a single file is
+    found by its name.
+    """
+    reader = spark.readStream.schema(SCHEMAS["chats"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _unique(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["id"])
 
 
-def _overwrite_each_batch(path: str):
+def _write_each_batch(path: str):
+    """Write the totals of each batch to a folder of its own, so that tables read before stay readable."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{batch_id}")
 
     return write
 
 
+def _latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The totals that the last batch wrote; an empty table before the first one."""
+    batches = [int(name) for name in list_children(spark, path) if name.isdigit()]
+    return spark.read.schema(schema).parquet(f"{path}/{max(batches)}") if batches else spark.createDataFrame([], schema)
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -61,9 +76,9 @@ def sentiment_totals_stream(stream: DataFrame) -> DataFrame:
 
 def stream_sentiment_totals(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Running totals per normalised sentiment; the table at ``out`` holds the latest totals."""
-    builder = sentiment_totals_stream(stream).writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    builder = sentiment_totals_stream(stream).writeStream.outputMode("complete").foreachBatch(_write_each_batch(out))
     run_available(builder, checkpoint)
-    return spark.read.schema("sentiment string, n long").parquet(out)
+    return _latest_batch(spark, out, "sentiment string, n long")
 
 
 def daily_counts_stream(stream: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -85,9 +100,9 @@ def daily_counts_stream(stream: DataFrame, lateness: str | None = None) -> DataF
 
 def stream_daily_chat_counts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Chats per calendar day of ``ts``, late rows included; latest counts at ``out``."""
-    builder = daily_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    builder = daily_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(_write_each_batch(out))
     run_available(builder, checkpoint)
-    return spark.read.schema("date date, count long").parquet(out)
+    return _latest_batch(spark, out, "date date, count long")
 
 
 def triage_stream(stream: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -116,26 +131,28 @@ def stream_message_triage(
     """Triage, answer and log every non-blank message once into the file sink at ``out``."""
     builder = triage_stream(stream, templates).writeStream.outputMode("append").format("parquet").option("path", out)
     run_available(builder, checkpoint)
-    return spark.read.schema(TRIAGE_LOG_SCHEMA).parquet(out).select("id", "input_lang", "sentiment")
+    logged = spark.read.schema(TRIAGE_LOG_SCHEMA).parquet(out) if list_children(spark, out) else spark.createDataFrame([], TRIAGE_LOG_SCHEMA)
+    return logged.select("id", "input_lang", "sentiment")
 
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job)
+def _paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+    """Output and checkpoint of a job, the same for every run over an input folder, so that a run goes on where the last one ended."""
+    base = dataset_dir(spark, job, root)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
 def stream_sentiment_totals_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_sentiment_totals")
+    out, ckpt = _paths(spark, "stream_sentiment_totals", root)
     return stream_sentiment_totals(spark, chat_stream(spark, root), out, ckpt)
 
 
 def stream_daily_chat_counts_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_daily_chat_counts")
+    out, ckpt = _paths(spark, "stream_daily_chat_counts", root)
     return stream_daily_chat_counts(spark, chat_stream(spark, root), out, ckpt)
 
 
 def stream_message_triage_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_message_triage")
+    out, ckpt = _paths(spark, "stream_message_triage", root)
     return stream_message_triage(spark, chat_stream(spark, root), out, ckpt)
 
 
