@@ -14,7 +14,6 @@ those of one class, every text gets that class' share as its score. Null texts c
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.corpus import read_documents
+from wardstat.llm.hashing import mix
 from wardstat.llm.language import held_out
 
 SAMPLE, SAMPLE_BYTES = 8000, 1 << 16
@@ -32,6 +32,9 @@ WIDTH, STEP = 64, 48
 COMMON_BYTES, LEVEL = 4096, 3
 #: Standard errors by which a word must be more frequent in a class to count as its own.
 DISTINCT = 6.0
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Texts whose words are counted together; it bounds memory, not the result.
+TEXTS_AT_ONCE = 250
 THRESHOLD = 0.3
 
 
@@ -42,17 +45,25 @@ def _windows(text: str | None) -> list[bytes]:
 
 def _own_words(texts: list[str], toxic: np.ndarray) -> tuple[list[bytes], list[bytes]]:
     """Words of toxic and of ordinary texts, the most telling last."""
-    counts, known = (Counter(), Counter()), set()
-    for text, label in zip(texts, toxic):
-        words = text.lower().encode().split()
-        fresh = set(zip([b"", *words], words, [*words[1:], b""])) - known
-        known |= fresh
-        counts[int(label)].update({word for _, word, _ in fresh})
+    known, seen, used = {b"": 0}, np.zeros(1, np.uint64), []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        rows = [
+            np.array([known.setdefault(w, len(known)) for w in text.lower().encode().split()] + [0], np.uint64)
+            for text in texts[start : start + TEXTS_AT_ONCE]
+        ]
+        of, words = start + np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+        places = mix(mix(np.roll(words, 1) * SPREAD + words) * SPREAD + np.roll(words, -1))
+        places, first = np.unique(places, return_index=True)
+        new = seen[np.minimum(np.searchsorted(seen, places), len(seen) - 1)] != places
+        seen = np.sort(np.concatenate([seen, places[new]]), kind="stable")
+        first = first[new & (words[first] > 0)]
+        used.append(np.unique(of[first] << 32 | words[first].astype(np.int64)))
+    used = np.concatenate(used)
+    label, used = toxic[used >> 32], used & 0xFFFFFFFF
+    in_toxic, in_any = (np.bincount(u, minlength=len(known)) for u in (used[label], used))
     share = toxic.mean()
-    excess = {}
-    for word in counts[0].keys() | counts[1].keys():
-        n = counts[0][word] + counts[1][word]
-        excess[word] = (counts[1][word] - n * share) / np.sqrt(n * share * (1 - share)) if n >= 5 else 0.0
+    gap = (in_toxic - in_any * share) / np.sqrt(np.maximum(in_any, 1) * share * (1 - share))
+    excess = {word: gap[i] if in_any[i] >= 5 else 0.0 for word, i in known.items() if i}
     ranked = sorted(excess, key=lambda w: (abs(excess[w]), w))
     return [w for w in ranked if excess[w] > DISTINCT], [w for w in ranked if excess[w] < -DISTINCT]
 
