@@ -74,7 +74,8 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None =
     bases = sizes.select("part", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)).alias("base"))
     if doc_ids is not None:
         stored = stored.filter(F.col("doc_id").isin(doc_ids))
-    return stored.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    # One small row for each task that wrote, so the ids themselves stay where they were read.
+    return stored.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(stored: DataFrame) -> DataFrame:
