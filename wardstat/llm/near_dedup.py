@@ -9,9 +9,13 @@ similarity of 0.75 on. One hash function gives each set a sketch, its ``K`` leas
   filtering). Lines and passages that many documents hold are therefore seldom listed.
 * In every list, each class meets the list's smallest id, and the pair that meets most
   often is checked for each class: one pair per class, however large a group of copies is.
-* Where a list still holds classes that these links don't join, the pairs across groups that
-  sizes and known distances allow are estimated from the union of both sketches. Texts are
-  compared where the estimate doesn't rule out a link.
+* Classes that met the same smallest id are a family. Each is written as its differences from
+  what most of the family holds. Two linked members either share a difference, or both are
+  linked to the member with the fewest differences; so a family needs one pair per member
+  and the few pairs that share a difference, and both follow exactly from the differences.
+* Where a list still holds classes of two families that no link joins, the pairs that sizes
+  allow are estimated from the union of both sketches. Texts are compared where the
+  estimate doesn't rule out a link.
 
 A linked pair of long sets escapes with a chance below 1 in 10^6. Texts that are null or have no
 words have an empty set and no links. Rows that repeat a ``doc_id`` are folded into one
@@ -88,27 +92,35 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size of the intersection and of the union of both texts' full sets."""
+    """Sizes of both texts' full sets, and the values that only one of them has."""
     for block in byte_blocks(batches):
         ours, of = shingle_sets(block.column("text"))
         theirs, other = shingle_sets(large_text(block.column("other")))
         values, row = np.concatenate([ours, theirs]), np.concatenate([of, other])
         order = np.lexsort((values, row))
         values, row = values[order], row[order]
-        both = np.bincount(row[1:][(values[1:] == values[:-1]) & (row[1:] == row[:-1])], minlength=block.num_rows)
-        union = np.bincount(row, minlength=block.num_rows) - both
-        yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(both), pa.array(union)], ["a", "b", "common", "total"])
+        twice = np.zeros(len(values) + 1, bool)
+        twice[1:-1] = (values[1:] == values[:-1]) & (row[1:] == row[:-1])
+        single = ~(twice[1:] | twice[:-1])
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(row[single], minlength=block.num_rows))]).astype(np.int32)
+        sizes = [pa.array(np.bincount(x, minlength=block.num_rows)) for x in (of, other)]
+        differences = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[single]))
+        yield pa.RecordBatch.from_arrays(
+            [block.column("a"), block.column("b"), *sizes, differences], ["a", "b", "n_a", "n_b", "differences"]
+        )
 
 
 def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with ``common`` and ``total``, the sizes of their sets' intersection and union."""
+    """Pairs (a, b) with the sizes of their sets and the values that only one of both has."""
     first, second = docs.withColumnsRenamed({"doc_id": "a"}), docs.withColumnsRenamed({"doc_id": "b", "text": "other"})
     texts = pairs.join(first, "a").join(second, "b")
-    return scratch_table(texts.mapInArrow(_compare, "a long, b long, common long, total long"), "near_pairs")
+    return texts.mapInArrow(_compare, "a long, b long, n_a long, n_b long, differences array<long>")
 
 
-def _linked(compared: DataFrame) -> DataFrame:
-    return compared.filter(100 * F.col("common") >= SIMILAR * F.col("total")).select("a", "b")
+def _linked(pairs: DataFrame, apart: Column) -> DataFrame:
+    """The pairs whose sets, of ``n_a`` and ``n_b`` values, are similar enough if ``apart`` values are in only one of them."""
+    both = F.col("n_a") + F.col("n_b")
+    return pairs.filter(100 * (both - apart) >= SIMILAR * (both + apart)).select("a", "b")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -149,23 +161,71 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
     return met.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("head", F.struct("lists", -F.col("head"))).alias("b"))
 
 
-def _open_pairs(lists: DataFrame, first: DataFrame) -> DataFrame:
-    """Pairs that share a list, may be linked, and aren't joined by links of ``first``, directly or through others.
+def _families(first: DataFrame) -> DataFrame:
+    """``(head, doc_id, n, differences)``: classes with the same head, and how each differs from what most of them hold.
+
+    ``first`` has the differences from the head. Those that over half of the family show are
+    peculiar to the head, and are turned round for every member.
+    """
+    met = first.select(F.col("b").alias("head"), F.col("a").alias("doc_id"), F.col("n_a").alias("n"), "differences")
+    heads = first.select(F.col("b").alias("head"), F.col("b").alias("doc_id"), F.col("n_b").alias("n")).distinct()
+    none = F.array().cast("array<long>")
+    members = met.unionByName(heads.withColumn("differences", none))
+    size = members.groupBy("head").agg(F.count("*").alias("members"))
+    held = met.select("head", F.explode("differences").alias("value")).groupBy("head", "value").agg(F.count("*").alias("held"))
+    turned = held.join(size, "head").filter("2 * held > members").groupBy("head").agg(F.collect_list("value").alias("turned"))
+    turn = F.coalesce("turned", none)
+    return members.join(turned, "head", "left").select(
+        "head", "doc_id", "n", F.concat(F.array_except("differences", turn), F.array_except(turn, "differences")).alias("differences")
+    )
+
 
-    Sets of too different size can't be linked. Nor can sets whose distances to one third set
-    differ by more than a link's distance, as 1 - similarity is a metric.
+def _central_links(families: DataFrame) -> DataFrame:
+    """Links of each family's members to the one with the fewest differences.
+
+    Two members without a common difference are linked if their weights add up to little enough.
+    A member's weight is 3 for each value it adds and 4 for each it lacks, or half of 7 for
+    each difference less its size, but for a constant. Both are then linked to the member of least weight.
     """
-    groups = connected_components(_linked(first)).select(F.col("node").alias("doc_id"), "component")
-    heads = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"), (1 - F.col("common") / F.col("total")).alias("distance"))
+    weight = F.struct(7 * F.size("differences") - F.col("n"), "doc_id")
+    centres = families.groupBy("head").agg(F.min_by(F.struct("doc_id", "n", "differences"), weight).alias("centre"))
+    pairs = families.join(centres, "head").filter("doc_id != centre.doc_id").select(
+        F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("n").alias("n_a"), F.col("centre.n").alias("n_b"),
+        (F.size("differences") + F.size("centre.differences") - 2 * F.size(F.array_intersect("differences", "centre.differences"))).alias("apart"),
+    )
+    return _linked(pairs, F.col("apart"))
+
+
+def _related_links(families: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between members of a family that share differences and that ``groups`` doesn't join yet."""
+    values = families.join(groups, "doc_id", "left").select(
+        "head", "doc_id", "n", F.size("differences").alias("differ"), F.coalesce("component", "doc_id").alias("known"),
+        F.explode("differences").alias("value"),
+    )
+    mixed = values.groupBy("head", "value").agg(F.min("known").alias("least"), F.max("known").alias("most")).filter("least != most")
+    x, y = values.join(mixed.select("head", "value"), ["head", "value"]).alias("x"), values.alias("y")
+    same = (F.col("x.head") == F.col("y.head")) & (F.col("x.value") == F.col("y.value"))
+    pairs = x.join(y, same & (F.col("x.known") > F.col("y.known")) & _sizes_allow(F.col("x.n"), F.col("y.n"))).groupBy(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
+        (F.col("x.differ") + F.col("y.differ")).alias("differ"),
+    )
+    return _linked(pairs.agg(F.count("*").alias("shared")), F.col("differ") - 2 * F.col("shared"))
+
+
+def _sizes_allow(n: Column, m: Column) -> Column:
+    return (100 * n >= SIMILAR * m) & (100 * m >= SIMILAR * n)
+
+
+def _open_pairs(lists: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different families that share a list, may be linked by their sizes, and aren't joined by ``groups``."""
+    heads = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
     placed = lists.join(groups, "doc_id", "left").join(heads, "doc_id", "left").select(
-        "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("known"),
-        F.coalesce("head", "doc_id").alias("head"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
+        "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("known"), F.coalesce("head", "doc_id").alias("head")
     )
-    mixed = placed.groupBy("value").agg(F.min("known").alias("least"), F.max("known").alias("most")).filter("least != most").select("value")
+    ends = [f(c).alias(f"{name}_{c}") for c in ("known", "head") for name, f in (("least", F.min), ("most", F.max))]
+    mixed = placed.groupBy("value").agg(*ends).filter("least_known != most_known and least_head != most_head").select("value")
     x, y = placed.join(mixed, "value").alias("x"), placed.alias("y")
-    sizes = (100 * F.col("x.n_shingles") >= SIMILAR * F.col("y.n_shingles")) & (100 * F.col("y.n_shingles") >= SIMILAR * F.col("x.n_shingles"))
-    apart = F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - SIMILAR / 100 + 1e-9
-    possible = (F.col("x.known") > F.col("y.known")) & sizes & ~((F.col("x.head") == F.col("y.head")) & apart)
+    possible = (F.col("x.known") > F.col("y.known")) & (F.col("x.head") != F.col("y.head")) & _sizes_allow(F.col("x.n_shingles"), F.col("y.n_shingles"))
     return x.join(y, (F.col("x.value") == F.col("y.value")) & possible).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
@@ -179,11 +239,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     classes = firsts.select(F.col("class_id").alias("doc_id")).join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
     lists = scratch_table(_inverted_lists(classes), "sketch_lists")
-    first = _compared(_first_pairs(lists), docs)
-    further = scratch_table(_likely(_open_pairs(lists, first), classes), "open_pairs")
-    links = _linked(first)
+    first = scratch_table(_compared(_first_pairs(lists), docs), "first_pairs")
+    families = scratch_table(_families(first), "families")
+    links = _linked(first, F.size("differences")).unionByName(_central_links(families))
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    further = scratch_table(_likely(_open_pairs(lists, first, groups), classes), "open_pairs")
+    links = links.unionByName(_related_links(families, groups))
     if not further.isEmpty():
-        links = links.unionByName(_linked(_compared(further, docs)))
+        links = links.unionByName(_linked(_compared(further, docs), F.size("differences")))
     found = connected_components(links).withColumnRenamed("node", "class_id")
     component: Column = F.coalesce("component", "class_id", "doc_id")
     named = lambda c: F.nullif(c, F.lit(NO_ID))
