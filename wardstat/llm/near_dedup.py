@@ -197,19 +197,37 @@ def _central_links(families: DataFrame) -> DataFrame:
 
 
 def _related_links(families: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between members of a family that share differences and that ``groups`` doesn't join yet."""
-    values = families.join(groups, "doc_id", "left").select(
-        "head", "doc_id", "n", F.size("differences").alias("differ"), F.coalesce("component", "doc_id").alias("known"),
-        F.explode("differences").alias("value"),
+    """Links between members of a family that share differences and that ``groups`` doesn't join yet.
+
+    Linked sets share at least a fourteenth of the sum of their weights (7 for each difference,
+    less the size). They differ in at most a third of either one's size, and share the rest of its
+    differences. So it's enough to list a member under its rarest differences, and to keep the pairs
+    that can share enough from there on.
+    """
+    placed = families.join(groups, "doc_id", "left").select(
+        "head", "doc_id", "n", F.size("differences").alias("differ"), F.coalesce("component", "doc_id").alias("known"), "differences"
     )
-    mixed = values.groupBy("head", "value").agg(F.min("known").alias("least"), F.max("known").alias("most")).filter("least != most")
-    x, y = values.join(mixed.select("head", "value"), ["head", "value"]).alias("x"), values.alias("y")
-    same = (F.col("x.head") == F.col("y.head")) & (F.col("x.value") == F.col("y.value"))
-    pairs = x.join(y, same & (F.col("x.known") > F.col("y.known")) & _sizes_allow(F.col("x.n"), F.col("y.n"))).groupBy(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
-        (F.col("x.differ") + F.col("y.differ")).alias("differ"),
+    values = placed.select("head", "doc_id", "known", F.explode("differences").alias("value"))
+    held = values.groupBy("head", "value").agg(F.count("*").alias("held"), F.min("known").alias("least"), F.max("known").alias("most"))
+    rare = values.join(held.filter("least != most"), ["head", "value"]).groupBy("head", "doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("held", "value"))).alias("hits")
     )
-    return _linked(pairs.agg(F.count("*").alias("shared")), F.col("differ") - 2 * F.col("shared"))
+    weight = 7 * F.col("differ") - F.col("n")
+    lightest = placed.groupBy("head").agg(F.min(weight).alias("lightest"))
+    needed = F.greatest(F.lit(1), F.ceil((weight + F.col("lightest")) / 14), F.ceil(F.col("differ") - F.col("n") / 3))
+    room = F.greatest(F.size("hits") - needed + 1, F.lit(0)).cast("int")
+    lists = rare.join(placed.drop("differences"), ["head", "doc_id"]).join(lightest, "head").select(
+        "head", "doc_id", "n", "known", weight.alias("weight"), F.size("hits").alias("hits"), F.posexplode(F.slice("hits", F.lit(1), room)).alias("at", "hit")
+    ).withColumns({"value": F.col("hit.value"), "left": F.col("hits") - F.col("at")})
+    x, y = lists.alias("x"), lists.alias("y")
+    same = (F.col("x.head") == F.col("y.head")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.known") > F.col("y.known"))
+    enough = 14 * F.least("x.left", "y.left") >= F.col("x.weight") + F.col("y.weight")
+    pairs = x.join(y, same & enough & _sizes_allow(F.col("x.n"), F.col("y.n"))).select(
+        "x.head", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    ).distinct()
+    side = lambda name: families.select("head", F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("differences").alias(f"of_{name}"))
+    both = pairs.join(side("a"), ["head", "a"]).join(side("b"), ["head", "b"])
+    return _linked(both, F.size("of_a") + F.size("of_b") - 2 * F.size(F.array_intersect("of_a", "of_b")))
 
 
 def _sizes_allow(n: Column, m: Column) -> Column:
