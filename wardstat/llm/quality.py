@@ -8,8 +8,10 @@ their log-probabilities and back-off weights, and is read by binary search.
 
 Documents of a language whose perplexity lies far outside the middle half of
 that language's documents are rejected: far below are repeated or templated texts,
-far above are texts that aren't prose. Null languages form a group of their own.
-Null texts have no words and fail the base rules.
+far above are texts that aren't prose. Texts with the same least hash of an 8-word
+window, as copies and most near copies have, count once there, and the band has a
+least width: copied texts don't close it around themselves. Null languages form a
+group of their own. Null texts have no words and fail the base rules.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from wardstat.llm.hashing import RangeHasher, mix
 ORDER, BITS = 4, 5
 #: Distance of the band from the quartiles, in interquartile ranges.
 FENCE = 3.0
+#: Least interquartile range in bits a character: about that of the documents of one language and style.
+LEAST_SPREAD = 0.04
 #: The fewer words, the more perplexity varies by chance: at this many the band is wider by the root of two.
 SHORT_WORDS = 100
 MIN_WORDS = 20
@@ -120,23 +124,25 @@ def fit_perplexity_model(docs: DataFrame) -> PerplexityModel:
     return PerplexityModel(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
 
 
-def _repeated_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """True for each word in a window of ``WINDOW`` words that its text holds twice or more."""
-    covered = np.zeros(len(starts) + 1, np.int64)
+def _repeated_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """True for each word in a window of ``WINDOW`` words that its text holds twice or more; and each text's least window hash."""
+    covered, least = np.zeros(len(starts) + 1, np.int64), np.full(n_texts, ~np.uint64(0))
     if len(starts) < WINDOW:
-        return covered[:-1] > 0
+        return covered[:-1] > 0, least
     words = RangeHasher(raw).ranges(starts, ends)
     n = len(words) - WINDOW + 1
-    windows = text[:n].astype(np.uint64)
+    windows = np.zeros(n, np.uint64)
     for i in range(WINDOW):
         windows = mix(windows * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n])
     inside = np.flatnonzero(text[:n] == text[WINDOW - 1 :])
+    np.minimum.at(least, text[inside], windows[inside])
+    windows = mix(windows + text[:n].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     order = inside[np.argsort(windows[inside], kind="stable")]
     same = windows[order][1:] == windows[order][:-1]
     twice = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
     np.add.at(covered, twice, 1)
     np.add.at(covered, twice + WINDOW, -1)
-    return np.cumsum(covered[:-1]) > 0
+    return np.cumsum(covered[:-1]) > 0, least
 
 
 def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarray]:
@@ -151,7 +157,7 @@ def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarr
     ends = np.flatnonzero(word & (~after | edge[1:])) + 1
     text = np.searchsorted(offsets, starts, "right") - 1
     n = len(texts)
-    repeated = _repeated_words(raw, starts, ends, text)
+    repeated, least = _repeated_words(raw, starts, ends, text, n)
     duplicates = np.zeros(n, np.int64)
     data = raw.tobytes()
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
@@ -170,6 +176,7 @@ def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarr
         "n_dup_lines": duplicates,
         "n_repeat_words": np.bincount(text[repeated], minlength=n),
         "log_perplexity": np.where(scored > 0, bits, np.nan),
+        "sketch": least.view(np.int64),
     }
 
 
@@ -183,26 +190,28 @@ def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in byte_blocks(batches):
             found = measure_texts(block.column("text"), shared.value)
-            columns = [block.column("doc_id"), block.column("lang"), *(pa.array(found[c], from_pandas=True) for c in MEASURES)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *MEASURES])
+            columns = [block.column("doc_id"), block.column("lang"), *(pa.array(x, from_pandas=True) for x in found.values())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *found])
 
     counts = ", ".join(f"{c} long" for c in MEASURES[:-1])
     typed = docs.select(docs["doc_id"].cast("long"), docs["lang"].cast("string"), docs["text"].cast("string"))
-    rows = typed.mapInArrow(measure, f"doc_id long, lang string, {counts}, log_perplexity double")
+    rows = typed.mapInArrow(measure, f"doc_id long, lang string, {counts}, log_perplexity double, sketch long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = scratch_table(rows.withColumn("base_failed", failed), "quality")
     quartiles = (
         rows.filter(~F.col("base_failed"))
-        .groupBy(F.col("lang").alias("of_lang"))
+        .groupBy(F.col("lang").alias("of_lang"), "sketch")
+        .agg(F.min("log_perplexity").alias("log_perplexity"))
+        .groupBy("of_lang")
         .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
     )
     low, high = F.col("q")[0], F.col("q")[1]
-    width = fence * (high - low) * F.sqrt(1 + F.lit(SHORT_WORDS) / F.greatest("n_words", F.lit(1)))
+    width = fence * F.greatest(high - low, F.lit(LEAST_SPREAD)) * F.sqrt(1 + F.lit(SHORT_WORDS) / F.greatest("n_words", F.lit(1)))
     inside = F.coalesce(F.col("log_perplexity").between(low - width, high + width), F.lit(True))
     return (
         rows.join(quartiles, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .drop("of_lang", "q")
+        .drop("of_lang", "q", "sketch")
     )
 
 
