@@ -97,7 +97,7 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor[spread] = mix(first[spread].astype(np.uint64) + ids[row[spread]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor.view(np.int64)), pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                     pa.array(ids[row]), pa.array(first - offsets[row] + shift), pa.array((size * 4 + state).astype(np.int32)),
                 ],
                 ["anchor", "content", "doc_id", "first", "sized"],
@@ -161,7 +161,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Per document its size, the bytes and spans removed, and the bytes kept (``kept``, binary) with their SHA-256."""
     docs = one_text_per_id(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
-    listed = docs.mapInArrow(_list_runs, "anchor long, content int, doc_id long, first long, sized int")
+    listed = docs.mapInArrow(_list_runs, "anchor long, content long, doc_id long, first long, sized int")
     anchor = Window.partitionBy("anchor")
     seen = F.lag("content").over(anchor.orderBy("content", "doc_id", "first")).eqNullSafe(F.col("content"))
     differ = F.min("content").over(anchor) != F.max("content").over(anchor)
