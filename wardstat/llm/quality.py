@@ -1,10 +1,14 @@
 """Quality rules: plain counts per text, and an n-gram model's perplexity.
 
-The model is interpolated modified Kneser-Ney over characters folded to 32 classes,
-of order 4. Spark counts the n-grams of all texts; tasks add theirs up before the
-shuffle. There are 2^20 possible n-grams at most, which bounds what is collected
-and broadcast. Per order the model holds the sorted hashes of the n-grams seen,
-their log-probabilities and back-off weights, and is read by binary search.
+The model is interpolated modified Kneser-Ney of order 4 over code points; white space
+and control characters count as one. It grows with the corpus and is never gathered:
+
+1. Texts are written in blocks, and each block lists its n-grams with their counts.
+2. Spark adds the counts up and estimates every n-gram's probability by joins and windows.
+3. Each block is joined with the probabilities of its own n-grams, and its texts are scored.
+
+As the scored texts are those that the model has learnt, each n-gram is rated as if it
+had occurred once less. Otherwise random strings would predict themselves.
 
 Documents of a language whose perplexity lies far outside the middle half of
 that language's documents are rejected: far below are repeated or templated texts,
@@ -20,13 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.llm.corpus import byte_blocks, read_documents, scratch_table, text_bytes
 from wardstat.llm.hashing import RangeHasher, mix
 
-ORDER, BITS = 4, 5
+#: The code points of an n-gram, and the bits of each.
+POINTS, BITS = ("a", "b", "c", "d"), 21
+#: Bytes of text that share one list of n-grams.
+SHARED_BYTES = 16 << 20
 #: Distance of the band from the quartiles, in interquartile ranges.
 FENCE = 3.0
 #: Least interquartile range in bits a character: about that of the documents of one language and style.
@@ -40,88 +48,107 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: white space 0, a-z 1-26, capitals 27, digits 28, stops 29, other signs 30, beyond ASCII 31."""
-    of = np.full(256, 30, np.uint8)
-    of[SPACE] = 0
-    of[97:123] = np.arange(1, 27)
-    of[65:91] = 27
-    of[48:58] = 28
-    of[list(b".,;:!?'\"")] = 29
-    of[128:] = 31
-    return of
-
+def _code_points(raw: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Code points of the UTF-8 characters that start at ``heads``."""
+    points = raw[heads].astype(np.int64)
+    wide = np.flatnonzero(points >= 0xC0)
+    if len(wide):
+        lead, at = points[wide], heads[wide]
+        size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+        value = lead & (0x7F >> size)
+        for i in (1, 2, 3):
+            more = raw[np.minimum(at + i, len(raw) - 1)] & 0x3F
+            value = np.where(i < size, (value << 6) | more, value)
+        points[wide] = value
+    return np.where(points <= 32, 32, points)
 
-CLASSES = _classes()
 
-
-def _grams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each character, and the text it belongs to, for n-grams within one text."""
+def _grams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of each n-gram within one text its hash, its code points in two halves, and the text."""
     heads = np.flatnonzero((raw & 0xC0) != 0x80)
-    codes = CLASSES[raw[heads]].astype(np.int32)
+    points = _code_points(raw, heads)
     text = np.searchsorted(offsets, heads, "right") - 1
-    packed = np.zeros(max(len(codes) - ORDER + 1, 0), np.int32)
-    for i in range(ORDER):
-        packed = (packed << BITS) | codes[i : i + len(packed)]
-    inside = text[: len(packed)] == text[ORDER - 1 :]
-    return packed[inside], text[: len(packed)][inside]
-
-
-class PerplexityModel:
-    """Modified Kneser-Ney in sorted arrays: per order the n-grams, their log2-probabilities, and the contexts' weights."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        full = np.zeros((1 << BITS,) * ORDER, np.int64)
-        full.reshape(-1)[grams] = counts
-        tables = [full]
-        while tables[0].ndim > 1:
-            tables.insert(0, (tables[0] > 0).sum(axis=0))
-        lower = np.full((), 1 / (1 << BITS))
-        self.orders = []
-        for table in tables:
-            n = [max(int((table == i).sum()), 1) for i in range(1, 5)]
-            y = n[0] / (n[0] + 2 * n[1])
-            discounts = np.array([0, *(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1 * i) for i in (1, 2, 3))])
-            cut = np.minimum(discounts[np.minimum(table, 3)], table)
-            total = table.sum(axis=-1, keepdims=True)
-            weight = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-            lower = (table - cut) / np.maximum(total, 1) + weight * lower
-            seen = np.flatnonzero(table)
-            contexts = np.flatnonzero(total)
-            self.orders.append(
-                (seen.astype(np.int32), np.log2(lower.reshape(-1)[seen]), contexts.astype(np.int32), np.log2(weight.reshape(-1)[contexts]))
-            )
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log2 of the probability of each n-gram's last character after the ones before it."""
-        logs, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            seen, values, contexts, weights = self.orders[order - 1]
-            rest = grams[open_] & ((1 << BITS * order) - 1)
-            at = np.minimum(np.searchsorted(seen, rest), max(len(seen) - 1, 0))
-            hit = (seen[at] == rest) if len(seen) else np.zeros(len(rest), bool)
-            logs[open_[hit]] += values[at[hit]]
-            open_, rest = open_[~hit], rest[~hit] >> BITS
-            if len(contexts):
-                at = np.minimum(np.searchsorted(contexts, rest), len(contexts) - 1)
-                logs[open_] += np.where(contexts[at] == rest, weights[at], 0.0)
-        logs[open_] -= BITS
-        return logs
-
-
-def fit_perplexity_model(docs: DataFrame) -> PerplexityModel:
-    """Count the n-grams of all texts and estimate the model."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS * ORDER, np.int64)
-        for block in byte_blocks(batches):
-            total += np.bincount(_grams(*text_bytes(block.column("text")))[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    counts = docs.select(docs["text"].cast("string").alias("text")).mapInArrow(count, "gram long, n long")
-    table = counts.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    return PerplexityModel(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
+    n = max(len(points) - len(POINTS) + 1, 0)
+    inside = np.flatnonzero(text[:n] == text[len(POINTS) - 1 :])
+    pairs = (points[:-1] << BITS) | points[1:]
+    head, tail = pairs[inside], pairs[inside + 2]
+    gram = mix(head.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mix(tail.astype(np.uint64)))
+    return gram.view(np.int64), head, tail, text[inside]
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the number of their block."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in byte_blocks(batches):
+        yield batch.append_column("block", pa.array(np.full(len(batch), block)))
+        size += len(text_bytes(batch.column("text"))[0])
+        if size >= SHARED_BYTES:
+            block, size = block + 1, 0
+
+
+def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """One entry per n-gram of several lists (hash, halves, count)."""
+    gram, head, tail, n = map(np.concatenate, zip(*parts))
+    order = np.argsort(gram)
+    first = np.flatnonzero(np.diff(gram[order], prepend=~gram[order[:1]]))
+    return gram[order[first]], head[order[first]], tail[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each block with their counts; a block that two tasks read has two lists."""
+    names = ["block", "gram", "head", "tail", "n"]
+    listed = lambda block, found: pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(found[0]), block), *found)], names)
+    current, total = None, None
+    for batch in byte_blocks(batches):
+        blocks = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            gram, head, tail, _ = _grams(*text_bytes(batch.column("text").slice(start, stop - start)))
+            found = _add_up([(gram, head, tail, np.ones(len(gram), np.int64))])
+            if total is not None and current != blocks[start]:
+                yield listed(current, total)
+                total = None
+            current, total = blocks[start], found if total is None else _add_up([total, found])
+    if total is not None:
+        yield listed(current, total)
+
+
+def fit_perplexity_model(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``bits``, the negative log2 of the probability of its last character, from counts (gram, head, tail, n)."""
+    halves = [F.min(x).alias(x) for x in ("head", "tail")]
+    counts = scratch_table(grams.groupBy("gram").agg(F.sum("n").alias("n"), *halves), "quality_grams")
+    low = (1 << BITS) - 1
+    split = [F.shiftright("head", BITS), F.col("head").bitwiseAND(low), F.shiftright("tail", BITS), F.col("tail").bitwiseAND(low)]
+    tables = [counts.select("gram", "n", *(x.alias(p) for x, p in zip(split, POINTS)))]
+    for i in range(1, len(POINTS)):
+        tables.append(tables[-1].groupBy(*POINTS[i:]).agg(F.count("*").alias("n")))
+    lower = None
+    for i in reversed(range(len(POINTS))):
+        table = tables[i]
+        sizes = table.agg(F.count("*"), F.sum("n"), *(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+        n = [max(x, 1) for x in sizes[2:]]
+        y = n[0] / (n[0] + 2 * n[1])
+        discounts = [max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k) for k in (1, 2, 3)]
+
+        def taken(count: Column) -> Column:
+            off = F.when(count <= 0, 0.0).when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(discounts[2])
+            return F.least(off, count.cast("double"))
+
+        if lower is None:
+            every = table.agg(F.sum(taken(F.col("n")))).first()[0]
+            table = table.withColumns({"total": F.lit(sizes[1]), "free": F.lit(every), "lower": F.lit(1 / max(sizes[0], 1))})
+            table = table.withColumn("lower_less", F.col("lower"))
+        else:
+            context = Window.partitionBy(*POINTS[i:-1])
+            table = table.withColumns({"total": F.sum("n").over(context), "free": F.sum(taken(F.col("n"))).over(context)})
+            table = table.join(lower, list(POINTS[i + 1 :]))
+        count, total, free = F.col("n"), F.col("total"), F.col("free")
+        full = (count - taken(count) + free * F.col("lower")) / total
+        below = F.when(count == 1, F.col("lower_less")).otherwise(F.col("lower"))
+        less = (count - 1 - taken(count - 1) + (free - taken(count) + taken(count - 1)) * below) / (total - 1)
+        less = F.when(total > 1, less).otherwise(below)
+        lower = table.select(*(["gram"] if i == 0 else POINTS[i:]), full.alias("lower"), less.alias("lower_less"))
+    return lower.select("gram", (-F.log2("lower_less")).alias("bits"))
 
 
 def _repeated_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,8 +172,8 @@ def _repeated_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, text:
     return np.cumsum(covered[:-1]) > 0, least
 
 
-def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarray]:
-    """The counts and log2-perplexity of each text (``texts``: from ``large_text``)."""
+def measure_texts(texts: pa.Array, known: np.ndarray, bits: np.ndarray) -> dict[str, np.ndarray]:
+    """The counts and log2-perplexity of each text (``texts``: from ``large_text``), given the sorted n-grams and their bits."""
     raw, offsets = text_bytes(texts)
     per_text = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
     word = ~SPACE[raw]
@@ -163,19 +190,16 @@ def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarr
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         lines = [line for line in data[a:b].split(b"\n") if line and not line.isspace()]
         duplicates[i] = len(lines) - len(set(lines))
-    grams, of = _grams(raw, offsets)
-    used = np.flatnonzero(np.bincount(grams, minlength=1)) if len(grams) else grams
-    table = np.zeros(1 << BITS * ORDER)
-    table[used] = model.log_probabilities(used)
+    grams, _, _, of = _grams(raw, offsets)
     scored = np.bincount(of, minlength=n)
-    bits = -np.bincount(of, table[grams], minlength=n) / np.maximum(scored, 1)
+    mean = np.bincount(of, bits[np.searchsorted(known, grams)], minlength=n) / np.maximum(scored, 1)
     return {
         "n_words": np.bincount(text, minlength=n),
         "word_chars": per_text(word & ((raw & 0xC0) != 0x80)),
         "n_symbols": per_text(SYMBOL[raw]),
         "n_dup_lines": duplicates,
         "n_repeat_words": np.bincount(text[repeated], minlength=n),
-        "log_perplexity": np.where(scored > 0, bits, np.nan),
+        "log_perplexity": np.where(scored > 0, mean, np.nan),
         "sketch": least.view(np.int64),
     }
 
@@ -183,19 +207,29 @@ def measure_texts(texts: pa.Array, model: PerplexityModel) -> dict[str, np.ndarr
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity")
 
 
-def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
-    """Per row ``doc_id``, ``lang``, the counts, ``log_perplexity``, ``base_failed`` and ``kept``."""
-    shared = docs.sparkSession.sparkContext.broadcast(fit_perplexity_model(docs))
+def _measure_block(rows: pa.Table, rated: pa.Table) -> pa.Table:
+    """Measures of a block's texts, with the bits of its n-grams."""
+    gram, bits = (rated.column(c).to_numpy() for c in ("gram", "bits"))
+    order = np.argsort(gram)
+    gram, bits = gram[order], bits[order]
+    measured = []
+    for block in byte_blocks(rows.to_batches()):
+        found = measure_texts(block.column("text"), gram, bits)
+        columns = [block.column("doc_id"), block.column("lang"), *(pa.array(x, from_pandas=True) for x in found.values())]
+        measured.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *found]))
+    return pa.Table.from_batches(measured)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in byte_blocks(batches):
-            found = measure_texts(block.column("text"), shared.value)
-            columns = [block.column("doc_id"), block.column("lang"), *(pa.array(x, from_pandas=True) for x in found.values())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *found])
 
-    counts = ", ".join(f"{c} long" for c in MEASURES[:-1])
+def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
+    """Per row ``doc_id``, ``lang``, the counts, ``log_perplexity``, ``base_failed`` and ``kept``."""
     typed = docs.select(docs["doc_id"].cast("long"), docs["lang"].cast("string"), docs["text"].cast("string"))
-    rows = typed.mapInArrow(measure, f"doc_id long, lang string, {counts}, log_perplexity double, sketch long")
+    texts = scratch_table(typed.mapInArrow(_in_blocks, "doc_id long, lang string, text string, block long"), "quality_texts")
+    listed = texts.select("block", "text").mapInArrow(_list_grams, "block long, gram long, head long, tail long, n long")
+    grams = scratch_table(listed, "quality_block_grams")
+    rated = grams.select("block", "gram").join(fit_perplexity_model(grams), "gram").select("block", "gram", "bits")
+    counts = ", ".join(f"{c} long" for c in MEASURES[:-1])
+    schema = f"doc_id long, lang string, {counts}, log_perplexity double, sketch long"
+    rows = texts.groupBy("block").cogroup(rated.groupBy("block")).applyInArrow(_measure_block, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = scratch_table(rows.withColumn("base_failed", failed), "quality")
     quartiles = (
