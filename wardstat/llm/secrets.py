@@ -9,8 +9,11 @@ method. Plain words of the corpus, which no key generator made, get the same
 tests. Per length class, the share of them that pass says how many false finds a
 cut would let in, and the lowest cut that keeps these under ``FALSE_RATE`` holds.
 
-Spans are in code points, end exclusive. A null text has none. Where a class has
-too few plain words to tell, its tokens are left alone.
+Where a class has too few plain words to tell, tokens of 40 characters or more are held
+to a fixed cut, so that keys show in the smallest corpus too. Shorter ones are left alone
+there: names joined from words pass too often at that length, whatever the cut.
+
+Spans are in code points, end exclusive. A null text has none.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ ALPHABETS = {
 }
 FALSE_RATE = 0.01
 LEVELS = 40
+#: With fewer plain words than this, no share of them can be shown to be under ``FALSE_RATE``.
+LEAST_WORDS = 99
+#: Of 3000 names joined from common words and numbers, under 1% of those with 40 to 79 characters reach this level.
+FIXED_CUT, FIXED_FROM = 38, 3
 #: Length classes are powers of two times 5 characters; this one is beyond any text.
 LONGEST = 30
 SPAN = "struct<start: int, kind: string, end: int>"
@@ -137,10 +144,13 @@ def random_token_cuts(docs: DataFrame) -> DataFrame:
     rated = counts.select(
         "size", "level",
         F.sum("keys").over(above).alias("found"), F.sum("keys").over(size).alias("tested"),
+        F.sum("words").over(size).alias("known"),
         ((F.sum("words").over(above) + 1) / (F.sum("words").over(size) + 1)).alias("passing"),
     )
-    good = rated.filter(F.col("passing") * F.col("tested") <= FALSE_RATE * F.col("found"))
-    return good.groupBy("size").agg(F.min("level").alias("cut"))
+    good = F.col("passing") * F.col("tested") <= FALSE_RATE * F.col("found")
+    fixed = (F.col("known") < LEAST_WORDS) & (F.col("size") >= FIXED_FROM)
+    cut = F.when(fixed, FIXED_CUT).when(good, F.col("level"))
+    return rated.groupBy("size").agg(F.min(cut).alias("cut")).filter("cut is not null")
 
 
 def find_secrets(docs: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
