@@ -14,32 +14,17 @@ restarts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions import columns as C
 from wardstat.plans.triage import attach_reply, default_templates, triage_columns
-from wardstat.session import dataset_dir, is_folder, list_children
-from wardstat.sources.tables import SCHEMAS
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from wardstat.session import list_children
+from wardstat.streaming.runs import job_paths, run_available, table_stream
 
 def chat_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None, name: str = "chats") -> DataFrame:
-    """The chat table under ``folder`` read as a stream, with the declared schema.
-
-    A table stored as a folder is read with whatever files arrive in it; a single file is
-    found by its name.
-    """
-    reader = spark.readStream.schema(SCHEMAS["chats"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    table = f"{folder.rstrip('/')}/{name}.parquet"
-    if is_folder(spark, table):
-        return reader.parquet(table)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    """The chat table under ``folder`` as a stream; ``name`` is its file or folder without the ending."""
+    return table_stream(spark, folder, "chats", files_per_trigger, name)
 
 
 def _unique(stream: DataFrame) -> DataFrame:
@@ -61,14 +46,6 @@ def _latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/{max(batches)}") if batches else spark.createDataFrame([], schema)
 
 
-def run_available(query_builder, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-
-
 def sentiment_totals_stream(stream: DataFrame) -> DataFrame:
     rows = _unique(stream).select(C.normalize_label("sentiment", "unknown").alias("sentiment"))
     return rows.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
@@ -135,24 +112,18 @@ def stream_message_triage(
     return logged.select("id", "input_lang", "sentiment")
 
 
-def _paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    """Output and checkpoint of a job, the same for every run over an input folder, so that a run goes on where the last one ended."""
-    base = dataset_dir(spark, job, root)
-    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
-
-
 def stream_sentiment_totals_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_sentiment_totals", root)
+    out, ckpt = job_paths(spark, "stream_sentiment_totals", root)
     return stream_sentiment_totals(spark, chat_stream(spark, root), out, ckpt)
 
 
 def stream_daily_chat_counts_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_daily_chat_counts", root)
+    out, ckpt = job_paths(spark, "stream_daily_chat_counts", root)
     return stream_daily_chat_counts(spark, chat_stream(spark, root), out, ckpt)
 
 
 def stream_message_triage_query(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_message_triage", root)
+    out, ckpt = job_paths(spark, "stream_message_triage", root)
     return stream_message_triage(spark, chat_stream(spark, root), out, ckpt)
 
 
