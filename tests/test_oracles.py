@@ -6,10 +6,13 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import baskets, chats, multimodal, notes, portal, risk, segments, stays, survey, triage, vitals
+from wardstat.plans import baskets, chats, history, multimodal, notes, portal, risk, segments, stays, survey, triage, vitals
 from wardstat.streaming import chat_streams
 
 CASES = {
+    "readmissions": (history.readmissions_query, history.READMISSIONS_SQL),
+    "lab_followup": (history.lab_followup_query, history.LAB_FOLLOWUP_SQL),
+    "patient_timeline": (history.patient_timeline_query, history.PATIENT_TIMELINE_SQL),
     "patient_holdout_split": (risk.patient_holdout_split_query, risk.PATIENT_HOLDOUT_SPLIT_SQL),
     "note_sample": (notes.note_sample_query, notes.NOTE_SAMPLE_SQL),
     "stratified_holdout": (survey.stratified_holdout_query, survey.STRATIFIED_HOLDOUT_SQL),

@@ -1,6 +1,7 @@
-"""Chest X-ray evaluation: labelled image folders, model input arrays, scoring and a report.
+"""Chest X-ray evaluation: labelled image folders or pixel tables, scoring and a report.
 
-Images live under ``root/{train,val,test}/{class}/``; the label is the
+``evaluate_pictures`` scores a table of grey pictures with a linear classifier, and counts damaged
+pictures beside the report. The other functions read image files. These live under ``root/{train,val,test}/{class}/``; the label is the
 index of the class folder in sorted order. Spark's image source decodes
 the files (BGR bytes); each Arrow batch is then resized to the model's
 input size with bilinear interpolation in NumPy, turned to RGB and scaled
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.operators.metrics import classification_report, confusion_matrix
+from wardstat.operators.rasters import linear_picture_scores
+from wardstat.session import dataset_dir
+from wardstat.sources.sinks import write_and_read
+from wardstat.sources.tables import read_table
 
 SIZE = 224
 CLASSES = ("NORMAL", "PNEUMONIA")
@@ -96,3 +101,36 @@ def evaluate_images(
         "path", F.element_at(name, F.col("label") + 1).alias("truth"), F.element_at(name, pick + 1).alias("predicted"), "scores"
     )
     return preds, classification_report(preds, "truth", "predicted", names), confusion_matrix(preds, "truth", "predicted", names)
+
+
+def score_pictures(pictures: DataFrame, classifier: DataFrame) -> DataFrame:
+    """``(image_id, truth, predicted, scores)``; the best class wins, the first by name if several do.
+
+    ``classifier`` has a row per class: ``class``, ``bias`` and ``weights`` for a square picture. Damaged
+    pictures have a null prediction.
+    """
+    classes = sorted(classifier.collect(), key=lambda r: r["class"])
+    weights = np.array([r["weights"] for r in classes], float)
+    size = round(weights.shape[1] ** 0.5)
+    scored = linear_picture_scores(pictures, weights, np.array([r["bias"] for r in classes], float), size)
+    names = F.array(*[F.lit(r["class"]) for r in classes])
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return scored.select("image_id", F.col("label").alias("truth"), F.try_element_at(names, best).alias("predicted"), "scores")
+
+
+def picture_report(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Precision, recall, F1 and support per class over sound pictures, and how many of each class were damaged."""
+    report = classification_report(scored.where("predicted is not null"), "truth", "predicted", sorted(classes))
+    damaged = scored.where("predicted is null").groupBy(F.col("truth").alias("class")).agg(F.count(F.lit(1)).alias("damaged"))
+    total = F.coalesce(F.sum("damaged"), F.lit(0)).alias("damaged")
+    averages = damaged.agg(total).select(F.explode(F.array(F.lit("macro avg"), F.lit("weighted avg"))).alias("class"), "damaged")
+    return report.join(damaged.unionByName(averages), "class", "left").select(*report.columns, F.coalesce("damaged", F.lit(0)).alias("damaged"))
+
+
+def chest_xray_evaluation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Report on the test pictures; their scores and the confusion matrix are written beside it."""
+    pictures = read_table(spark, root, "xray_images").where("split = 'test'")
+    out = dataset_dir(spark, "chest_xray_evaluation", root)
+    scored = write_and_read(spark, score_pictures(pictures, read_table(spark, root, "xray_classifier")), f"{out}/scores")
+    confusion_matrix(scored.where("predicted is not null"), "truth", "predicted", sorted(CLASSES)).write.mode("overwrite").parquet(f"{out}/confusion")
+    return picture_report(scored)

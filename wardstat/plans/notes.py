@@ -16,6 +16,7 @@ from wardstat.operators.clustering import kmeans_on_vectors
 from wardstat.operators.neighbours import knn_self_join
 from wardstat.operators.projection import fit_pca, project
 from wardstat.operators.sampling import sample_n
+from wardstat.operators.word_pieces import piece_embedding
 from wardstat.session import dataset_dir
 from wardstat.sources.tables import read_table
 
@@ -81,6 +82,15 @@ def note_neighbours_query(spark: SparkSession, root: str) -> DataFrame:
     return note_neighbours(read_table(spark, root, "note_vectors"))
 
 
+def note_embedding(notes: DataFrame, encoder: DataFrame) -> DataFrame:
+    """A vector per note: the mean over its first 128 word pieces, marks included. Notes without words get null."""
+    return piece_embedding(notes, "row_id", "text", encoder)
+
+
+def note_embedding_query(spark: SparkSession, root: str) -> DataFrame:
+    return note_embedding(read_table(spark, root, "notes"), read_table(spark, root, "word_pieces"))
+
+
 # ------------------------------------------------------------------ SQL statements
 
 # Mean note vector per patient, in plain SQL.
@@ -113,21 +123,6 @@ NOTE_TEXT_CLEAN_SQL = """
   from notes
 """
 
-
-def note_embedding(notes: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    """A vector per note from the lexical encoder: 128-token windows, mean-pooled, whole text used.
-
-    Notes without a single token (null, empty or symbols only) get a null vector.
-    """
-    from wardstat.operators.embedding import hashed_embedding
-
-    vectors = hashed_embedding(notes, "row_id", "text", dim=dim)
-    return notes.select("row_id").join(vectors, "row_id", "left")
-
-
-def note_embedding_query(spark: SparkSession, root: str) -> DataFrame:
-    return note_embedding(read_table(spark, root, "notes"))
-
 # The 1,000 notes of lowest seeded key hash, in plain SQL.
 NOTE_SAMPLE_SQL = """
   select row_id, subject_id, category, "text" from notes
