@@ -199,7 +199,7 @@ def test_forecast_beats_mean(spark, mid, tmp_path):
     out = vitals_forecast(spark, vt, str(tmp_path)).toPandas()
     assert np.isfinite(np.stack(out["next"].to_numpy())).all()
     m = spark.read.parquet(str(tmp_path / "holdout_metrics")).collect()[0]
-    assert m.r2 > 0.3
+    assert m.r2 > 0.7
 
 
 def test_saved_sentiment_model_reloads(spark, mid, tmp_path):

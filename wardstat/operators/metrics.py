@@ -20,7 +20,7 @@ def multi_output_regression(df: DataFrame, pred: Column, truth: Column, k: int)
 
     MAE and MSE are averaged over outputs with equal weight and RMSE is the
     root of that mean MSE. R² per output is 1 - SSE/SST; an output with
-    SST = 0 scores 1 when SSE = 0, else 0. No rows gives null metrics.
+    SST = 0 scores 1 when SSE = 0, else 0. Null truths aren't scored. No rows gives null metrics.
     """
     rows = df.select(pred.alias("_p"), truth.alias("_t"))
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -30,7 +30,7 @@ def multi_output_regression(df: DataFrame, pred: Column, truth: Column, k: int)
             F.avg(F.abs(e)).alias(f"mae{i}"),
             F.avg(e * e).alias(f"mse{i}"),
             F.sum(e * e).alias(f"sse{i}"),
-            (F.var_pop(rows["_t"][i]) * F.count(F.lit(1))).alias(f"sst{i}"),
+            (F.var_pop(rows["_t"][i]) * F.count(rows["_t"][i])).alias(f"sst{i}"),
         ]
     per = rows.agg(*aggs)
     r2 = [

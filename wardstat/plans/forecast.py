@@ -1,105 +1,100 @@
-"""Next-reading forecaster for vital signs: a linear autoregression on ten readings.
+"""Next-reading forecaster for vital signs: a robust linear autoregression on ten readings.
 
-Windows come from ``vitals_windows``; channels are min-max scaled with
-bounds fitted on training patients (about 80%). One least-squares model
-per channel predicts that channel of the next reading from all sixty
-scaled inputs. Each patient's latest window is then forecast and returned
-to original units.
+Windows come from ``vitals_windows``; channels are min-max scaled with bounds fitted on training patients
+(about 80%). One linear model per channel predicts the next reading from all sixty scaled inputs. Each
+patient's latest window is then forecast and returned to original units.
 
-Readings carry rare tenfold spikes that would dominate a least-squares
-fit. Inputs, training targets and forecasts are therefore clipped to the
-band between the 1st and 99th percentile of the training readings.
+Readings carry rare tenfold spikes. A reading above ``SPIKE`` times the median of its channel in the window is no
+measurement: as an input it counts as missing, which the median stands for, and as the truth of a holdout window
+it isn't scored, as nobody can foresee it. Spikes among the training targets are weighed down by the
+fit itself (Huber's loss).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.functions import columns as C
 from wardstat.operators import models as M
 from wardstat.operators.metrics import multi_output_regression
+from wardstat.operators.robust import huber_fit
 from wardstat.operators.sampling import split_by_key
 from wardstat.operators.scaling import fit_minmax, stats_table
-from wardstat.plans.vitals import CHANNELS, complete_readings, latest_window, vitals_windows
-from wardstat.session import dataset_dir, path_exists
+from wardstat.plans.vitals import CHANNELS, WINDOW, complete_readings, latest_window, vitals_windows
+from wardstat.session import fitted_dir, path_exists
 from wardstat.sources.sinks import write_and_read
 from wardstat.sources.tables import read_table
 
 SEED = 42
-# Percentiles of training readings that bound inputs, targets and forecasts.
-CLIP_LOW, CLIP_HIGH = 0.01, 0.99
+SPIKE = 3
 
 
-def _clip(reading: Column, lo: list[float], hi: list[float]) -> Column:
-    def one(x, i):
-        low = F.element_at(F.array(*map(F.lit, lo)), i + 1)
-        high = F.element_at(F.array(*map(F.lit, hi)), i + 1)
-        return F.when(x < low, low).when(x > high, high).otherwise(x)
+def _channel(i: int) -> Column:
+    return F.transform("seq", lambda reading: reading[i])
 
-    return F.transform(reading, one)
 
+def _median(values: Column) -> Column:
+    """Median of the ``WINDOW`` values of a channel."""
+    ordered = F.array_sort(values)
+    return (F.get(ordered, F.lit((WINDOW - 1) // 2)) + F.get(ordered, F.lit(WINDOW // 2))) / 2
 
-def _scale(reading: Column, lo: list[float], span: list[float]) -> Column:
-    return F.transform(reading, lambda x, i: (x - F.element_at(F.array(*map(F.lit, lo)), i + 1)) / F.element_at(F.array(*map(F.lit, span)), i + 1))
 
+def window_features(lo: list[float], span: list[float]) -> Column:
+    """The scaled readings of ``seq``, channel by channel, with the median in place of spikes."""
 
-def _unscale(reading: Column, lo: list[float], span: list[float]) -> Column:
-    return F.transform(reading, lambda x, i: x * F.element_at(F.array(*map(F.lit, span)), i + 1) + F.element_at(F.array(*map(F.lit, lo)), i + 1))
+    def steady(i: int) -> Column:
+        scaled = lambda x: (x - lo[i]) / span[i]
+        return C.let(_median(_channel(i)), lambda m: F.transform(_channel(i), lambda x: scaled(F.when(x > SPIKE * m, m).otherwise(x))))
+
+    return F.concat(*[steady(i) for i in range(len(CHANNELS))])
+
+
+def foreseeable(target: str = "target") -> Column:
+    """The target reading with null for spikes."""
+    return F.array(*[F.when(F.col(target)[i] <= SPIKE * _median(_channel(i)), F.col(target)[i]) for i in range(len(CHANNELS))])
 
 
 def vitals_forecast(spark: SparkSession, vitals: DataFrame, path: str) -> DataFrame:
-    """Forecast of every patient's next reading (with at least ten complete readings)."""
+    """Forecast of every patient's next reading (with at least ten complete readings).
+
+    The windows, scaling bounds, model weights, holdout predictions and metrics are written to ``path``.
+    """
     wins = split_by_key(vitals_windows(vitals), ["patient_id"], 0.2, SEED)
     wins = write_and_read(spark, wins, f"{path}/windows")
     train_patients = wins.where(~F.col("is_test")).select("patient_id").distinct()
     bounds = fit_minmax(complete_readings(vitals).join(train_patients, "patient_id", "left_semi"), list(CHANNELS))
     stats_table(spark, bounds).coalesce(1).write.mode("overwrite").parquet(f"{path}/bounds")
-    lo = [float(bounds[c]["min"]) for c in CHANNELS]
-    span = [(float(bounds[c]["max"]) - float(bounds[c]["min"])) or 1.0 for c in CHANNELS]
-    band_row = (
-        complete_readings(vitals).join(train_patients, "patient_id", "left_semi")
-        .agg(*[F.percentile_approx(c, [CLIP_LOW, CLIP_HIGH], 10_000).alias(c) for c in CHANNELS]).first()
-    )
-    band_lo = [float(band_row[c][0]) for c in CHANNELS]
-    band_hi = [float(band_row[c][1]) for c in CHANNELS]
-    spark.createDataFrame(
-        [(c, a, b) for c, a, b in zip(CHANNELS, band_lo, band_hi)], "channel string, clip_low double, clip_high double"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/clip_band")
-
-    def clip(reading: Column) -> Column:
-        return _clip(reading, band_lo, band_hi)
-
-    def features(df: DataFrame) -> DataFrame:
-        flat = F.flatten(F.transform("seq", lambda r: _scale(clip(r), lo, span)))
-        return df.withColumn("features", array_to_vector(flat))
-
-    scaled = features(wins).withColumn("y", _scale(clip(F.col("target")), lo, span))
-    train = M.fit_input(scaled.where(~F.col("is_test")), wins.count())
-    models = []
-    for i, c in enumerate(CHANNELS):
-        rows = train.withColumn("label", F.col("y")[i])
-        lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol=f"pred_{c}", regParam=0.0, solver="normal")
-        models.append(lr.fit(rows))
-    model = M.save_and_load(M.chain(*models), f"{path}/model")
-
-    def predict(df: DataFrame) -> DataFrame:
-        out = model.transform(df)
-        return out.withColumn("next", clip(_unscale(F.array(*[F.col(f"pred_{c}") for c in CHANNELS]), lo, span)))
-
-    test = write_and_read(
-        spark, predict(scaled.where(F.col("is_test"))).select("patient_id", "position", "target", "next"),
-        f"{path}/holdout_predictions",
-    )
-    metrics = multi_output_regression(test, F.col("next"), F.col("target"), len(CHANNELS))
+    lo = [float(bounds[c]["min"] or 0) for c in CHANNELS]
+    span = [float(bounds[c]["max"] or 0) - low or 1.0 for c, low in zip(CHANNELS, lo)]
+
+    scaled_target = F.array(*[(F.col("target")[i] - lo[i]) / span[i] for i in range(len(CHANNELS))])
+    train = wins.where(~F.col("is_test")).select(window_features(lo, span).alias("features"), scaled_target.alias("targets"))
+    # To begin with, each channel is forecast by the mean of its own readings.
+    start = np.column_stack([np.kron(np.eye(len(CHANNELS)), np.full(WINDOW, 1 / WINDOW)), np.zeros(len(CHANNELS))])
+    weights = huber_fit(M.fit_input(train, wins.count()), start)
+    table = [(c, i, float(w)) for c, of in zip(CHANNELS, weights) for i, w in enumerate(of)]
+    spark.createDataFrame(table, "channel string, input int, weight double").coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
+
+    def predict(windows: DataFrame) -> DataFrame:
+        def forecast(features: Column, i: int) -> Column:
+            parts = F.zip_with(features, F.array(*map(F.lit, weights[i][:-1].tolist())), lambda x, w: x * w)
+            return lo[i] + span[i] * F.aggregate(parts, F.lit(float(weights[i][-1])), lambda a, b: a + b)
+
+        following = C.let(window_features(lo, span), lambda x: F.array(*[forecast(x, i) for i in range(len(CHANNELS))]))
+        return windows.withColumn("next", following)
+
+    test = wins.where(F.col("is_test")).withColumn("truth", foreseeable())
+    test = write_and_read(spark, predict(test).select("patient_id", "position", "target", "truth", "next"), f"{path}/holdout_predictions")
+    metrics = multi_output_regression(test, F.col("next"), F.col("truth"), len(CHANNELS))
     metrics.write.mode("overwrite").parquet(f"{path}/holdout_metrics")
     latest = split_by_key(latest_window(vitals), ["patient_id"], 0.2, SEED)
-    return predict(features(latest)).select("patient_id", "is_test", "next")
+    return predict(latest).select("patient_id", "is_test", "next")
 
 
 def vitals_forecast_query(spark: SparkSession, root: str) -> DataFrame:
-    return vitals_forecast(spark, read_table(spark, root, "vitals"), dataset_dir(spark, "vitals_forecast", root))
+    return vitals_forecast(spark, read_table(spark, root, "vitals"), fitted_dir(spark, "vitals_forecast", root, "vitals"))
 
 
 def forecast_preview(predictions: DataFrame, n: int = 200) -> DataFrame:
@@ -111,8 +106,8 @@ def forecast_preview(predictions: DataFrame, n: int = 200) -> DataFrame:
 
 
 def forecast_preview_query(spark: SparkSession, root: str) -> DataFrame:
-    """Preview of the forecaster's holdout; trains it first unless this version already did."""
-    path = dataset_dir(spark, "vitals_forecast", root)
+    """Preview of the forecaster's holdout; trains it first unless it was trained on the table as it is now."""
+    path = fitted_dir(spark, "vitals_forecast", root, "vitals")
     if not path_exists(spark, f"{path}/holdout_metrics/_SUCCESS"):
         vitals_forecast(spark, read_table(spark, root, "vitals"), path)
     return forecast_preview(spark.read.parquet(f"{path}/holdout_predictions"))

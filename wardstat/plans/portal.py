@@ -3,7 +3,8 @@
 Both jobs are merges of an event batch into a stored table, written so
 that merging the events in any number of batches gives the same result:
 users keep their first registration, sessions their earliest login and
-latest logout.
+latest logout. The stored tables keep their versions, so what was read before a
+merge stays readable after it.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.operators.ranking import global_positions
-from wardstat.session import list_children, path_exists, run_dir
+from wardstat.session import dataset_dir
 from wardstat.sources.tables import read_table
+from wardstat.sources.versions import VersionedTable
 
 USER_SCHEMA = T.StructType(
     [
@@ -38,6 +40,10 @@ SESSION_STATE_SCHEMA = T.StructType(
 )
 
 
+# Batches of session state that are kept apart before they are merged into one.
+MAX_BATCHES = 16
+
+
 def merge_new_users(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Users from the first register event of each username (case-sensitive).
 
@@ -62,15 +68,14 @@ def merge_new_users(events: DataFrame, existing: DataFrame | None = None) -> Dat
 
 
 def upsert_users(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    """Append unseen usernames to the user table at ``path``; present rows are never rewritten."""
-    existing = _read_or_empty(spark, path, USER_SCHEMA)
-    fresh = merge_new_users(events, existing)
-    fresh.write.mode("append").parquet(path)
-    return spark.read.schema(USER_SCHEMA).parquet(path)
+    """Add unseen usernames to the user table at ``path``; present rows are never rewritten."""
+    table = VersionedTable(spark, path, USER_SCHEMA)
+    return table.add(merge_new_users(events, table.read()))
 
 
 def merge_new_users_query(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_users(spark, read_table(spark, root, "portal_events"), f"{run_dir(spark, 'users')}/table")
+    """Merge the events of an input folder into its user table, which later runs find and add to."""
+    return upsert_users(spark, read_table(spark, root, "portal_events"), dataset_dir(spark, "users", root))
 
 
 def user_directory(users: DataFrame) -> DataFrame:
@@ -98,9 +103,11 @@ def session_state(events: DataFrame) -> DataFrame:
     return ev.groupBy("session_id").agg(F.min(login).alias("login"), F.max(logout).alias("logout_time"))
 
 
-def merge_session_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy("session_id").agg(F.min("login").alias("login"), F.max("logout_time").alias("logout_time"))
+def merge_session_state(*states: DataFrame) -> DataFrame:
+    parts = states[0]
+    for state in states[1:]:
+        parts = parts.unionByName(state)
+    return parts.groupBy("session_id").agg(F.min("login").alias("login"), F.max("logout_time").alias("logout_time"))
 
 
 def sessions_from_state(state: DataFrame) -> DataFrame:
@@ -117,41 +124,25 @@ def build_sessions(events: DataFrame) -> DataFrame:
     return sessions_from_state(session_state(events))
 
 
-def update_sessions(spark: SparkSession, events: DataFrame, state_root: str) -> DataFrame:
-    """Fold an event batch into the stored session state and return the sessions.
+def update_sessions(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Fold an event batch into the session state at ``path`` and return the sessions.
 
-    State keeps logouts that arrive before their login, so a later batch
-    with the login still closes the session. Each update writes a new state
-    version next to the old ones; the newest version is the current state.
+    State keeps logouts that arrive before their login, so a later batch with the login still closes the
+    session. A batch is added as it is, and a session's parts are merged when the state is read; once there are
+    ``MAX_BATCHES`` of them, the merged state takes their place.
     """
-    versions = _versions(spark, state_root)
-    old = (
-        spark.read.schema(SESSION_STATE_SCHEMA).parquet(f"{state_root}/v{versions[-1]:06d}")
-        if versions
-        else spark.createDataFrame([], SESSION_STATE_SCHEMA)
-    )
-    merged = merge_session_state(old, session_state(events))
-    target = f"{state_root}/v{(versions[-1] + 1) if versions else 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return sessions_from_state(spark.read.schema(SESSION_STATE_SCHEMA).parquet(target))
+    table = VersionedTable(spark, path, SESSION_STATE_SCHEMA)
+    new = session_state(events)
+    if len(table.folders()) >= MAX_BATCHES:
+        state = table.add(merge_session_state(table.read(), new), replace=True)
+    else:
+        state = table.add(new)
+    return sessions_from_state(merge_session_state(state))
 
 
 def build_sessions_query(spark: SparkSession, root: str) -> DataFrame:
-    return update_sessions(spark, read_table(spark, root, "portal_events"), run_dir(spark, "sessions"))
-
-
-def _versions(spark: SparkSession, state_root: str) -> list[int]:
-    found = []
-    for name in list_children(spark, state_root):
-        if name.startswith("v") and name[1:].isdigit() and path_exists(spark, f"{state_root}/{name}/_SUCCESS"):
-            found.append(int(name[1:]))
-    return sorted(found)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if path_exists(spark, path) and any(n.endswith(".parquet") for n in list_children(spark, path)):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    """Fold the events of an input folder into its sessions, which later runs find and update."""
+    return update_sessions(spark, read_table(spark, root, "portal_events"), dataset_dir(spark, "sessions", root))
 
 
 # ------------------------------------------------------------------ SQL statements

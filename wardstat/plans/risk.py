@@ -97,9 +97,11 @@ def diabetes_risk_dataset(
     )
 
 
+RISK_TABLES = ("admissions", "patients", "diagnoses", "lab_events", "lab_items")
+
+
 def read_risk_dataset(spark: SparkSession, root: str) -> DataFrame:
-    names = ("admissions", "patients", "diagnoses", "lab_events", "lab_items")
-    return diabetes_risk_dataset(*[read_table(spark, root, n) for n in names])
+    return diabetes_risk_dataset(*[read_table(spark, root, n) for n in RISK_TABLES])
 
 
 def diabetes_risk_dataset_query(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ from wardstat.operators import models as M
 from wardstat.operators.metrics import binary_metrics, roc_auc
 from wardstat.operators.sampling import stratified_split
 from wardstat.operators.scaling import fit_impute_standard, stats_table
-from wardstat.plans.risk import RISK_LABS, read_risk_dataset
-from wardstat.session import dataset_dir, path_exists
+from wardstat.plans.risk import RISK_LABS, RISK_TABLES, read_risk_dataset
+from wardstat.session import fitted_dir, path_exists
 from wardstat.sources.sinks import write_and_read
 
 MODEL_NAMES = ("logistic", "boosted_trees", "mlp")
@@ -83,7 +83,7 @@ def train_risk_models(spark: SparkSession, dataset: DataFrame, path: str) -> Dat
 
 
 def diabetes_risk_training_query(spark: SparkSession, root: str) -> DataFrame:
-    return train_risk_models(spark, read_risk_dataset(spark, root), dataset_dir(spark, "risk_models", root))
+    return train_risk_models(spark, read_risk_dataset(spark, root), fitted_dir(spark, "risk_models", root, *RISK_TABLES))
 
 
 def feature_importance(spark: SparkSession, path: str, top: int = 20) -> DataFrame:
@@ -101,7 +101,7 @@ def feature_importance(spark: SparkSession, path: str, top: int = 20) -> DataFra
 
 
 def risk_feature_importance_query(spark: SparkSession, root: str) -> DataFrame:
-    path = dataset_dir(spark, "risk_models", root)
+    path = fitted_dir(spark, "risk_models", root, *RISK_TABLES)
     if not path_exists(spark, f"{path}/metrics/_SUCCESS"):
         train_risk_models(spark, read_risk_dataset(spark, root), path)
     return feature_importance(spark, path)

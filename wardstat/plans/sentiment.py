@@ -23,7 +23,7 @@ from wardstat.operators.sampling import stratified_split
 from wardstat.operators.tfidf import fit_vocabulary, term_counts, tfidf_stages
 from wardstat.plans.chats import conform_chats
 from wardstat.plans.survey import CLASSES, KEY, VOCABULARY_SIZE, class_weights, survey_feedback
-from wardstat.session import dataset_dir, path_exists
+from wardstat.session import dataset_dir, fitted_dir, path_exists
 from wardstat.sources.sinks import write_and_read
 from wardstat.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def sentiment_training(spark: SparkSession, survey: DataFrame, path: str) -> Dat
 
 
 def sentiment_training_query(spark: SparkSession, root: str) -> DataFrame:
-    return sentiment_training(spark, read_table(spark, root, "survey"), dataset_dir(spark, "sentiment_model", root))
+    return sentiment_training(spark, read_table(spark, root, "survey"), fitted_dir(spark, "sentiment_model", root, "survey"))
 
 
 def top_terms(spark: SparkSession, model: PipelineModel, n: int = 15, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -113,7 +113,7 @@ def top_terms(spark: SparkSession, model: PipelineModel, n: int = 15, classes: S
 
 
 def sentiment_top_terms_query(spark: SparkSession, root: str) -> DataFrame:
-    path = dataset_dir(spark, "sentiment_model", root)
+    path = fitted_dir(spark, "sentiment_model", root, "survey")
     if not path_exists(spark, f"{path}/report/_SUCCESS"):
         sentiment_training(spark, read_table(spark, root, "survey"), path)
     return top_terms(spark, PipelineModel.load(f"{path}/model"))

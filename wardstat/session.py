@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "wardstat.output.dir"
 
@@ -97,6 +98,17 @@ def dataset_dir(spark: SparkSession, job: str, root: str) -> str:
     return output_dir(spark, f"{job}/v{__version__}-{slug}")
 
 
+def fitted_dir(spark: SparkSession, job: str, root: str, *tables: str) -> str:
+    """Like ``dataset_dir``, and for the present files of the input tables: what was fitted before a table changed isn't found again.
+
+    The files are told apart by path, size and time of change, which Spark lists without reading them.
+    """
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("hash")).first()
+    return f"{dataset_dir(spark, job, root)}/{state['n']}-{(state['hash'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (its tables stay for inspection)."""
     return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
