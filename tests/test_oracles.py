@@ -6,10 +6,12 @@ import pytest
 from compare import assert_same, duck
 
 from conftest import data_root
-from wardstat.plans import baskets, chats, history, multimodal, notes, portal, risk, segments, stays, survey, triage, vitals
+from wardstat.plans import baskets, chats, history, multimodal, notes, portal, replies, risk, segments, stays, survey, triage, vitals
 from wardstat.streaming import chat_streams
 
 CASES = {
+    "chat_log_repair": (chats.chat_log_repair_query, chats.CHAT_LOG_REPAIR_SQL),
+    "feedback_replies": (replies.feedback_replies_query, replies.FEEDBACK_REPLIES_SQL),
     "readmissions": (history.readmissions_query, history.READMISSIONS_SQL),
     "lab_followup": (history.lab_followup_query, history.LAB_FOLLOWUP_SQL),
     "patient_timeline": (history.patient_timeline_query, history.PATIENT_TIMELINE_SQL),

@@ -292,6 +292,11 @@ def word_tokens(c: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col(c)), F.lit(r"(?U)\b\w\w+\b"), 0)
 
 
+def without(tokens: Column, words: Sequence[str]) -> Column:
+    """Tokens other than ``words``."""
+    return F.filter(tokens, lambda t: ~t.isin(*words)) if words else tokens
+
+
 def with_bigrams(tokens: Column) -> Column:
     """Tokens followed by adjacent token pairs joined by a space."""
     pairs = F.zip_with(

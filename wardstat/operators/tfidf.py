@@ -21,12 +21,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.functions.columns import with_bigrams, word_tokens
+from wardstat.functions.columns import with_bigrams, without, word_tokens
 
 
-def term_counts(docs: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """(keys..., term, tf) for unigrams and bigrams of each document."""
-    terms = docs.select(*keys, F.explode(with_bigrams(word_tokens(text))).alias("term"))
+def term_counts(docs: DataFrame, keys: Sequence[str], text: str, stop_words: Sequence[str] = ()) -> DataFrame:
+    """(keys..., term, tf) for unigrams and bigrams of each document; stop words go before pairs are formed."""
+    terms = docs.select(*keys, F.explode(with_bigrams(without(word_tokens(text), stop_words))).alias("term"))
     return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -55,7 +55,7 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: Sequence[str], n_do
     )
 
 
-def tfidf_stages(vocab_rows: list, n_docs: int, text: str, features: str = "features", clean_sql: str | None = None):
+def tfidf_stages(vocab_rows: list, n_docs: int, text: str, features: str = "features", clean_sql: str | None = None, stop_words: Sequence[str] = ()):
     """MLlib stages reproducing the weights: clean, tokenise, count, scale, normalise.
 
     ``vocab_rows`` are (term, index, df) rows of a fitted vocabulary (at
@@ -65,12 +65,15 @@ def tfidf_stages(vocab_rows: list, n_docs: int, text: str, features: str = "feat
     terms = [r["term"] for r in rows]
     weights = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in rows]
     select_clean = clean_sql or f"`{text}`"
-    # Tokens and word pairs in SQL, so the saved pipeline carries the cleaning.
+    stopped = ", ".join("'" + w.replace("'", "\\'") + "'" for w in stop_words)
+    keep = f"filter(all_tok, t -> t NOT IN ({stopped}))" if stop_words else "all_tok"
+    # Tokens and word pairs in SQL, so the saved pipeline carries the cleaning and the stop words.
     tokenize = SQLTransformer(
         statement=(
             "SELECT *, CASE WHEN size(tok) > 1 THEN concat(tok, zip_with(slice(tok, 1, size(tok) - 1), "
             "slice(tok, 2, size(tok) - 1), (a, b) -> concat_ws(' ', a, b))) ELSE tok END AS _terms FROM "
-            f"(SELECT *, regexp_extract_all(lower(coalesce({select_clean}, '')), '(?U)\\\\b\\\\w\\\\w+\\\\b', 0) AS tok FROM __THIS__)"
+            f"(SELECT *, {keep} AS tok FROM "
+            f"(SELECT *, regexp_extract_all(lower(coalesce({select_clean}, '')), '(?U)\\\\b\\\\w\\\\w+\\\\b', 0) AS all_tok FROM __THIS__))"
         )
     )
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_tf")

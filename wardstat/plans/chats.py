@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wardstat.functions import columns as C
 from wardstat.operators.aggregates import ranked_counts
 from wardstat.session import dataset_dir
+from wardstat.sources.conform import repair_log
 from wardstat.sources.sinks import write_and_read, write_csv
-from wardstat.sources.tables import distinct_rows, read_table
+from wardstat.sources.tables import distinct_rows, read_table, table_path
 
 AS_OF = dt.date(2026, 6, 30)
 
@@ -75,6 +76,28 @@ def chat_log_ingest_query(spark: SparkSession, root: str) -> DataFrame:
     return chat_log_ingest(spark, read_table(spark, root, "chats"), dataset_dir(spark, "chat_log", root))
 
 
+def chat_log_repair(log: DataFrame) -> DataFrame:
+    """An old chat log with the right column names and conformed values, so that it can join the portal's log.
+
+    Messages that were logged twice are equal in every stored column and count once; rows that only
+    become equal here all stay. A time in no known format is null.
+    """
+    rows = repair_log(log.dropDuplicates())
+    return rows.select(
+        C.parse_timestamp("timestamp", C.CHAT_TIME_FORMATS).alias("ts"),
+        C.normalize_label("lang", "unknown").alias("lang"),
+        C.normalize_label("sentiment", "neutral").alias("sentiment"),
+        F.coalesce("reply", F.lit("")).alias("reply"),
+        "user_input",
+    )
+
+
+def chat_log_repair_query(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the log kept before the portal; the result is written to a new place. Its header is read as it is."""
+    log = spark.read.parquet(table_path(root, "legacy_chats"))
+    return write_and_read(spark, chat_log_repair(log), f"{dataset_dir(spark, 'legacy_log', root)}/log")
+
+
 # ------------------------------------------------------------------ activity
 
 
@@ -266,6 +289,16 @@ CHAT_LOG_INGEST_SQL = (
 """
 )
 
+# The old chat log, repaired, in plain SQL.
+CHAT_LOG_REPAIR_SQL = """
+  with l as (select distinct * from legacy_chats)
+  select coalesce(try_strptime(field_1, '%Y-%m-%dT%H:%M:%S.%f'), try_strptime(field_1, '%Y-%m-%d %H:%M:%S'), try_strptime(field_1, '%d-%m-%Y %H:%M')) as ts,
+    coalesce(nullif(lower(regexp_replace(field_2, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') as lang,
+    coalesce(nullif(lower(regexp_replace(field_3, '^\\s+|\\s+$', '', 'g')), ''), 'neutral') as sentiment,
+    coalesce(field_4, '') as reply, field_5 as user_input
+  from l
+"""
+
 # Daily chat counts over the 31 days ending on 2026-06-30, in plain SQL.
 CHAT_DAILY_ACTIVITY_SQL = (
     CHATS_SQL

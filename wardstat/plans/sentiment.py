@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +28,10 @@ from wardstat.sources.sinks import write_and_read
 from wardstat.sources.tables import read_table
 
 SEED = 42
-# The survey cleaning profile as a SQL expression: lower-case, drop all but a-z and white space.
+# Cleaning as SQL expressions: lower-case, and drop all but white space and letters. Survey texts keep a-z; messages
+# keep the letters and combining marks of every script.
 CLEAN_SQL = r"regexp_replace(regexp_replace(lower(text), '(?U)[^a-z\\s]', ''), '(?U)^\\s+|\\s+$', '')"
+CLEAN_MESSAGE_SQL = r"regexp_replace(regexp_replace(lower(text), '(?U)[^\\p{L}\\p{M}\\s]', ''), '(?U)^\\s+|\\s+$', '')"
 
 
 def train_text_model(
@@ -39,6 +41,8 @@ def train_text_model(
     path: str,
     classes: Sequence[str] = CLASSES,
     vocab_size: int = VOCABULARY_SIZE,
+    clean_sql: str = CLEAN_SQL,
+    stop_words: Sequence[str] = (),
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on ``labelled`` (keys, text, sentiment); return the model and the split rows.
 
@@ -48,11 +52,11 @@ def train_text_model(
     split = stratified_split(labelled, list(keys), "sentiment", 0.2, SEED)
     split = write_and_read(spark, split, f"{path}/split")
     train = split.where(~F.col("is_test"))
-    clean = SQLTransformer(statement=f"SELECT *, {CLEAN_SQL} AS clean FROM __THIS__")
+    clean = SQLTransformer(statement=f"SELECT *, {clean_sql} AS clean FROM __THIS__")
     cleaned = clean.transform(train)
     n_docs = train.count()
-    vocab = fit_vocabulary(term_counts(cleaned, list(keys), "clean"), vocab_size).collect()
-    stages = [clean, *tfidf_stages(vocab, n_docs, "clean", "features")]
+    vocab = fit_vocabulary(term_counts(cleaned, list(keys), "clean", stop_words), vocab_size).collect()
+    stages = [clean, *tfidf_stages(vocab, n_docs, "clean", "features", stop_words=stop_words)]
     weights = class_weights(train).select("sentiment", F.col("weight").alias("w"))
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("sentiment")) - 1
     # One weight row per class: broadcast.
@@ -122,15 +126,21 @@ def sentiment_top_terms_query(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ chat messages
 
 
-def chat_sentiment_model(spark: SparkSession, chats: DataFrame, path: str) -> DataFrame:
-    """Train on chats with a recorded sentiment and score every non-blank message."""
+def train_message_model(spark: SparkSession, chats: DataFrame, path: str, stop_words: Sequence[str] = ()) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Train on chats with a recorded sentiment; return the model, the split rows and every non-blank message."""
     conf = conform_chats(chats).where(~C.is_blank("user_input"))
     rows = conf.select("id", F.col("user_input").alias("text"), F.col("sentiment_norm").alias("sentiment"))
     labelled = rows.where(F.col("sentiment").isin(*CLASSES))
-    model, split = train_text_model(spark, labelled, ["id"], path)
+    model, split = train_text_model(spark, labelled, ["id"], path, clean_sql=CLEAN_MESSAGE_SQL, stop_words=stop_words)
     holdout_report(spark, model, split, path)
+    return model, split, rows.drop("sentiment")
+
+
+def chat_sentiment_model(spark: SparkSession, chats: DataFrame, path: str) -> DataFrame:
+    """Train on chats with a recorded sentiment and score every non-blank message."""
+    model, split, rows = train_message_model(spark, chats, path)
     sides = split.select("id", "is_test")
-    scored = predict_classes(model, rows.drop("sentiment").join(sides, "id", "left"))
+    scored = predict_classes(model, rows.join(sides, "id", "left"))
     return scored.select(
         "id", "predicted", *[f"p_{c}" for c in CLASSES], F.coalesce("is_test", F.lit(False)).alias("is_test")
     )
@@ -138,3 +148,37 @@ def chat_sentiment_model(spark: SparkSession, chats: DataFrame, path: str) -> Da
 
 def chat_sentiment_model_query(spark: SparkSession, root: str) -> DataFrame:
     return chat_sentiment_model(spark, read_table(spark, root, "chats"), dataset_dir(spark, "chat_sentiment_model", root))
+
+
+def english_stop_words() -> list[str]:
+    """Spark's English stop words, as they look after cleaning."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return sorted({part for w in words for part in (w.lower(), w.lower().replace("'", ""))} - {""})
+
+
+def explain_messages(model: PipelineModel, rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """``(id, term, predicted, weight, coefficient)``: what each message says to the model.
+
+    One row per vocabulary term of a message, with its TF-IDF weight there and the coefficient of the
+    predicted class. Messages without such terms have none.
+    """
+    vocabulary = next(s for s in model.stages if hasattr(s, "vocabulary")).vocabulary
+    scales = next(s for s in model.stages if isinstance(s, ElementwiseProduct)).getScalingVec().toArray()
+    coefficients = model.stages[-1].coefficientMatrix.toArray()
+    known = rows.sparkSession.createDataFrame(
+        [(t, float(scales[j]), [float(c) for c in coefficients[:, j]]) for j, t in enumerate(vocabulary)], "term string, scale double, coefficients array<double>"
+    )
+    scored = predict_classes(model, rows, classes).select("id", "predicted", F.explode("_terms").alias("term"))
+    # The vocabulary is bounded by the model: broadcast.
+    held = scored.groupBy("id", "predicted", "term").count().join(F.broadcast(known), "term")
+    weight = F.col("count") * F.col("scale")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
+    place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("predicted")).cast("int")
+    return held.select("id", "term", "predicted", (weight / length).alias("weight"), F.element_at("coefficients", place).alias("coefficient"))
+
+
+def message_sentiment_terms_query(spark: SparkSession, root: str) -> DataFrame:
+    """Explain the predicted sentiment of every message by its terms, stop words left out."""
+    path = dataset_dir(spark, "message_terms_model", root)
+    model, _, rows = train_message_model(spark, read_table(spark, root, "chats"), path, english_stop_words())
+    return explain_messages(model, rows)

@@ -81,9 +81,8 @@ ROW_KEYS: dict[str, list[str]] = {
 
 CLINICAL_TABLES = list(SCHEMAS)
 
-# Tables beside the clinical and portal ones: the old chat log, the text encoder, and X-ray pictures with their classifier.
+# Tables beside the clinical and portal ones: the text encoder, and X-ray pictures with their classifier.
 SCHEMAS |= {
-    "legacy_chats": _schema(*((f"field_{i}", S) for i in range(1, 6)), ("sentiment", S)),
     "word_pieces": _schema(("piece", S), ("vector", T.ArrayType(T.FloatType()))),
     "xray_images": _schema(("image_id", L), ("split", S), ("label", S), ("height", I), ("width", I), ("pixels", T.ArrayType(I))),
     "xray_classifier": _schema(("class", S), ("bias", D), ("weights", T.ArrayType(D))),
