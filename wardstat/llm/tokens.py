@@ -1,8 +1,8 @@
 """Token ids of whole texts with a public tokenizer file, fast on repeated words.
 
 Both kinds of tokenizer used here split a text before every run of white
-space, so the pieces between such points can be encoded on their own. A block
-of texts is cut there without copying, each distinct piece is encoded once, and
+space, and between a letter and a digit or sign, so the pieces between such points can be
+encoded on their own. A block of texts is cut there without copying, each distinct piece is encoded once, and
 the ids are put together again with NumPy. Results equal those of encoding
 every text by itself.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from wardstat.llm.corpus import ragged, text_bytes
 
 MAX_KNOWN_PIECES = 1_000_000
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
+#: Digits and signs. An apostrophe stays with its word: both tokenizers know endings such as ``'s``.
+AFTER_LETTER = (np.arange(256) > 32) & (np.arange(256) < 127) & ~LETTER & (np.arange(256) != ord("'"))
 #: White space outside ASCII: texts with it are encoded in one piece.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -49,7 +53,7 @@ class PieceEncoder:
     def _learn(self, pieces: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -62,18 +66,21 @@ class PieceEncoder:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         space = ASCII_SPACE[raw]
         cut = np.zeros(len(raw) + 1, bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[1:-1] = (space[1:] & ~space[:-1]) | (AFTER_LETTER[raw[1:]] & LETTER[raw[:-1]])
         for i in np.flatnonzero(pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw))
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) + len(distinct) > MAX_KNOWN_PIECES:
             self._forget()
-        self._learn([p for p in distinct if p not in self.known])
-        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        places = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known) + np.arange(len(new))
+        self._learn(distinct[new].tolist())
+        rows = places[coded.indices.to_numpy()]
         lengths = self.lengths[rows]
         ids = self.ids[ragged(self.starts[rows], lengths)]
         before = np.concatenate([[0], np.cumsum(lengths)])
