@@ -22,6 +22,9 @@ from wardstat.session import checkpoint_dir
 # Largest core-point graph labelled inside one task; bigger graphs use propagation rounds.
 SMALL_GRAPH_EDGES = 2_000_000
 
+# Lloyd steps end by themselves; this only stops a run that rounding keeps in a circle.
+MAX_STEPS = 2_000
+
 
 def weighted_points(df: DataFrame, coords: Sequence[str]) -> DataFrame:
     """Distinct coordinate tuples with the number of rows at each (``weight``)."""
@@ -53,13 +56,20 @@ def _nearest(x, centres: list[list[float]]):
     return best.cast("int")
 
 
-def polish_kmeans(points: DataFrame, vec: str, weight: str | None, centres: list[list[float]], max_steps: int = 100):
+def _distance(x, centres: list[list[float]]):
+    """Squared distance of array column ``x`` to the nearest centre."""
+    to = [F.aggregate(F.zip_with(x, F.array(*map(F.lit, c)), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, y: acc + y) for c in centres]
+    return F.least(*to) if len(to) > 1 else to[0]
+
+
+def polish_kmeans(points: DataFrame, vec: str, weight: str | None, centres: list[list[float]], max_steps: int = MAX_STEPS):
     """Exact Lloyd steps until the centres stop changing.
 
     Each step assigns every point to its nearest centre and recomputes the
     centres as (weighted) member means, so the final state is a fixed
-    point: centres are their members' means. Empty clusters are dropped.
-    Centres are k x d numbers held as literals.
+    point: centres are their members' means. A cluster that lost all its points starts
+    again at the point farthest from any centre; only where there are fewer different points than
+    clusters do some go. Centres are k x d numbers held as literals.
     """
     w = F.col(weight) if weight else F.lit(1.0)
     dim = len(centres[0])
@@ -74,8 +84,12 @@ def polish_kmeans(points: DataFrame, vec: str, weight: str | None, centres: list
             abs(a - b) <= 1e-12 * max(1.0, abs(b)) for c1, c2 in zip(new, centres) for a, b in zip(c1, c2)
         ):
             return new
+        for _ in range(len(centres) - len(new)):
+            far = rows.select(vec, _distance(F.col(vec), new).alias("_d")).orderBy(F.desc("_d"), vec).first()
+            if far["_d"] > 0:
+                new.append([float(x) for x in far[vec]])
         centres = new
-    return centres
+    raise RuntimeError(f"the centres still move after {max_steps} steps")
 
 
 def _fit_and_assign(pts: DataFrame, id_cols: Sequence[str], k: int, seed: int, weight: str | None):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.aggregates import exact_median
@@ -97,24 +97,31 @@ def stats_from_table(table: DataFrame) -> dict[str, dict]:
     return out
 
 
-MAX_CATEGORIES = 10_000
+def category_numbers(df: DataFrame, col: str) -> DataFrame:
+    """``(col, number)``: the distinct non-null values in code point order, numbered from 0.
 
+    This table is the fitted state of the encoders below: write it to encode later rows alike. Only the distinct
+    values are sorted together, not the rows.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return values.select(col, (F.row_number().over(Window.orderBy(col)) - 1).alias("number"))
 
-def categories(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
-    """Sorted distinct non-null values (code point order) of a categorical column.
 
-    The list is fitted state like an indexer's labels, one entry per
-    category. A column with more than ``max_categories`` values is not a
-    category for indicator encoding and raises instead of filling the driver.
-    """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_categories + 1).collect()
-    if len(values) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} distinct values")
-    return sorted(r[0] for r in values)
+def encode_labels(df: DataFrame, col: str, numbers: DataFrame, alias: str) -> DataFrame:
+    """Add the number of each row's value; null for null and unseen values."""
+    return df.join(numbers.select(col, F.col("number").alias(alias)), col, "left")
+
+
+def decode_labels(df: DataFrame, number: str, numbers: DataFrame, alias: str) -> DataFrame:
+    """Add the value that a number stands for: the inverse of ``encode_labels``."""
+    value = next(c for c in numbers.columns if c != "number")
+    return df.join(numbers.select(F.col("number").alias(number), F.col(value).alias(alias)), number, "left")
 
 
-def one_hot(col: str, cats: Sequence[str]):
-    """0/1 indicator array over ``cats``; a null or unseen value gives all zeros."""
-    if not cats:
-        return F.array().cast("array<int>")
-    return F.array(*[F.coalesce((F.col(col) == F.lit(c)).cast("int"), F.lit(0)) for c in cats])
+def one_hot(df: DataFrame, col: str, numbers: DataFrame, alias: str) -> DataFrame:
+    """Add a 0/1 array with an entry per category; a null or unseen value gives all zeros."""
+    size = numbers.count()
+    place = F.col("_place")
+    zeros = lambda n: F.array_repeat(F.lit(0), n)
+    marked = F.concat(zeros(place), F.array(F.lit(1)), zeros(F.lit(size - 1) - place))
+    return encode_labels(df, col, numbers, "_place").withColumn(alias, F.when(place.isNull(), zeros(F.lit(size))).otherwise(marked)).drop("_place")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import columns as C
 from wardstat.operators.sampling import split_by_key
-from wardstat.operators.scaling import apply_standard, categories, fit_impute_standard, one_hot, stats_table
+from wardstat.operators.scaling import apply_standard, category_numbers, fit_impute_standard, one_hot, stats_table
 from wardstat.session import dataset_dir
 from wardstat.sources.joins import bounded_broadcast
 from wardstat.sources.tables import CLINICAL_TABLES, distinct_rows, read_table
@@ -125,13 +125,9 @@ def risk_feature_scaling_query(spark: SparkSession, root: str) -> DataFrame:
 
 def admission_one_hot(admissions: DataFrame) -> DataFrame:
     """Indicator arrays over the sorted distinct ethnicities and admission types."""
-    eth = categories(admissions, "ethnicity")
-    typ = categories(admissions, "admission_type")
-    return admissions.select(
-        "hadm_id",
-        one_hot("ethnicity", eth).alias("ethnicity_vec"),
-        one_hot("admission_type", typ).alias("admission_type_vec"),
-    )
+    for col in ("ethnicity", "admission_type"):
+        admissions = one_hot(admissions, col, category_numbers(admissions, col), f"{col}_vec")
+    return admissions.select("hadm_id", "ethnicity_vec", "admission_type_vec")
 
 
 def admission_one_hot_query(spark: SparkSession, root: str) -> DataFrame:
