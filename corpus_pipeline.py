@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns those it keeps, with the
 columns of ``documents``; the last returns packed pieces. Between stages the rows are
 written as Parquet and read again, so a lost executor never costs more than one stage.
+
+Documents with a null text or without a letter go in the first stage. Rows equal in id and text are one document.
+An empty table gives no rows; columns of other jobs pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -22,7 +25,12 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language; ``lang`` stays as it was."""
+    """Drop documents without letters or without a clear language; ``lang`` stays as it was.
+
+    Where no document tells its language there is none to be clear about, and all with letters stay.
+    """
+    if docs.filter("lang is not null and text is not null").isEmpty():
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     named = docs.withColumn("__row", F.struct(*docs.columns)).select("__row", "text")
     known = identify_language(named, fit_language_model(docs))
     return known.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("__row.*")
@@ -30,8 +38,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    dropped = near_duplicates(docs).filter("not kept")
+    return docs.alias("docs").join(dropped.alias("dropped"), F.expr("docs.doc_id <=> dropped.doc_id"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
