@@ -108,11 +108,11 @@ def daily_activity(chats: DataFrame, as_of: dt.date = AS_OF, days: int = 30) ->
     and is joined to that small aggregate.
     """
     start = as_of - dt.timedelta(days=days)
-    day = F.to_date("ts")
+    # Copies are equal, so other days go before the copies are folded.
+    dated = chats.select("id", F.to_date(C.parse_timestamp("timestamp", C.CHAT_TIME_FORMATS)).alias("date"))
     counts = (
-        conform_chats(chats)
-        .where((day >= F.lit(start)) & (day <= F.lit(as_of)))
-        .groupBy(day.alias("date"))
+        distinct_rows(dated.where(F.col("date").between(F.lit(start), F.lit(as_of))), "chats")
+        .groupBy("date")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     spark = chats.sparkSession

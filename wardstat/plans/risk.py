@@ -38,13 +38,17 @@ def condition_flags_query(spark: SparkSession, root: str) -> DataFrame:
     return condition_flags(read_table(spark, root, "diagnoses"))
 
 
-def labelled_labs(lab_events: DataFrame, lab_items: DataFrame) -> DataFrame:
-    """Distinct lab rows with a numeric value, named by trimmed lower-case label."""
+def labelled_labs(lab_events: DataFrame, lab_items: DataFrame, labs: Sequence[str] | None = None) -> DataFrame:
+    """Distinct lab rows with a numeric value, named by trimmed lower-case label; only those of ``labs``, if given.
+
+    Copies of a row are equal, so what isn't wanted goes before they are folded and never reaches the shuffle.
+    """
     items = lab_items.select("itemid", F.lower(C.strip("label")).alias("lab"))
-    events = distinct_rows(lab_events, "lab_events").where(F.col("valuenum").isNotNull())
-    return events.join(bounded_broadcast(items, MAX_LAB_ITEMS), "itemid", "inner").select(
-        "subject_id", "lab", "valuenum"
-    )
+    if labs is not None:
+        items = items.where(F.col("lab").isin(*labs))
+    events = lab_events.where(F.col("valuenum").isNotNull()).select("row_id", "subject_id", "itemid", "valuenum")
+    named = events.join(bounded_broadcast(items, MAX_LAB_ITEMS), "itemid", "inner")
+    return distinct_rows(named, "lab_events").select("subject_id", "lab", "valuenum")
 
 
 def lab_stats(lab_events: DataFrame, lab_items: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def lab_means(lab_events: DataFrame, lab_items: DataFrame, labs: Sequence[str] =
     The pivot values are given, so Spark needs no extra pass to find them
     and every requested column exists even if no row matches.
     """
-    rows = labelled_labs(lab_events, lab_items).where(F.col("lab").isin(*labs))
+    rows = labelled_labs(lab_events, lab_items, labs)
     return rows.groupBy("subject_id").pivot("lab", list(labs)).agg(F.avg("valuenum"))
 
 
