@@ -65,8 +65,14 @@ def sliding_windows(
     return out.where(F.col("_own") & (F.col("position") > length)).drop("_chunk", "_own")
 
 
-def latest_rows(positioned: DataFrame, key: str, value_col: str, length: int = 10) -> DataFrame:
-    """The last ``length`` values of each key with at least that many rows, oldest first."""
-    last = positioned.where((F.col("total") >= length) & (F.col("position") > F.col("total") - length))
-    grouped = last.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", value_col))).alias("_s"))
-    return grouped.select(key, F.transform("_s", lambda s: s[value_col]).alias("seq"))
+def latest_rows(df: DataFrame, key: str, time_col: str, value_col: str, tie_cols: Sequence[str] = (), length: int = 10) -> DataFrame:
+    """The last ``length`` values of each key with at least that many rows, oldest first, and its last time.
+
+    Spark drops all but a key's last rows within each task before it shuffles them, so long keys stay small.
+    """
+    back = F.row_number().over(Window.partitionBy(key).orderBy(*[F.desc(c) for c in (time_col, *tie_cols)]))
+    last = df.withColumn("_back", back).where(F.col("_back") <= length)
+    grouped = last.groupBy(key).agg(
+        F.max(time_col).alias("end_time"), F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("_order"), value_col))).alias("_s")
+    )
+    return grouped.where(F.size("_s") == length).select(key, "end_time", F.transform("_s", lambda s: s[value_col]).alias("seq"))

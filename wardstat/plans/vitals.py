@@ -142,10 +142,8 @@ def vitals_windows_query(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_window(vitals: DataFrame, length: int = WINDOW) -> DataFrame:
     """Each patient's last ``length`` complete readings, oldest first, and the last time."""
-    pos = positioned_readings(vitals)
-    seqs = latest_rows(pos, "patient_id", "reading", length)
-    ends = pos.where(F.col("position") == F.col("total")).select("patient_id", F.col("time").alias("end_time"))
-    return seqs.join(ends, "patient_id").select("patient_id", "end_time", "seq")
+    readings = complete_readings(vitals).withColumn("reading", F.array(*CHANNELS))
+    return latest_rows(readings, "patient_id", "time", "reading", CHANNELS, length)
 
 
 def latest_vitals_window_query(spark: SparkSession, root: str) -> DataFrame:
