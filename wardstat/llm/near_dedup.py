@@ -13,9 +13,9 @@ similarity of 0.75 on. One hash function gives each set a sketch, its ``K`` leas
   what most of the family holds. Two linked members either share a difference, or both are
   linked to the member with the fewest differences; so a family needs one pair per member
   and the few pairs that share a difference, and both follow exactly from the differences.
-* Where a list still holds classes of two families that no link joins, the pairs that sizes
-  allow are estimated from the union of both sketches. Texts are compared where the
-  estimate doesn't rule out a link.
+* Where a list still holds classes of two families that no link joins, those of the smaller
+  family are guests of the larger: compared once with its head, they take part in it like
+  members. The number of comparisons doesn't depend on how many members the larger one has.
 
 A linked pair of long sets escapes with a chance below 1 in 10^6. Texts that are null or have no
 words have an empty set and no links. Rows that repeat a ``doc_id`` are folded into one
@@ -123,15 +123,6 @@ def _linked(pairs: DataFrame, apart: Column) -> DataFrame:
     return pairs.filter(100 * (both - apart) >= SIMILAR * (both + apart)).select("a", "b")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose similarity, estimated from the union of their sketches, doesn't rule out a link."""
-    side = lambda name, sketch: classes.select(F.col("doc_id").alias(name), F.col("sketch").alias(sketch), F.col("n_shingles").alias(f"n_{name}"))
-    least = F.slice(F.sort_array(F.array_union("x", "y")), 1, K)
-    shared = F.size(F.array_intersect(F.array_intersect(least, F.col("x")), F.col("y")))
-    needed = F.least(_least_shared(F.col("n_a")), _least_shared(F.col("n_b")))
-    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(shared >= needed).select("a", "b")
-
-
 def _least_shared(n: Column) -> Column:
     """Retained values that a set of ``n`` shingles shares with any set it is linked to, at least.
 
@@ -161,21 +152,24 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
     return met.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("head", F.struct("lists", -F.col("head"))).alias("b"))
 
 
-def _families(first: DataFrame) -> DataFrame:
-    """``(head, doc_id, n, differences)``: classes with the same head, and how each differs from what most of them hold.
+def _peculiar(first: DataFrame) -> DataFrame:
+    """``(head, turned)``: the differences from a head that over half of its family shows, and so are peculiar to the head."""
+    size = first.groupBy("b").agg((F.count("*") + 1).alias("members"))
+    shown = first.select("b", "differences").join(size, "b").select(F.col("b").alias("head"), "members", F.explode("differences").alias("value"))
+    held = shown.groupBy("head", "value").agg(F.count("*").alias("held"), F.first("members").alias("members"))
+    return held.filter("2 * held > members").groupBy("head").agg(F.collect_list("value").alias("turned"))
+
+
+def _families(compared: DataFrame, peculiar: DataFrame) -> DataFrame:
+    """``(head, doc_id, n, differences)``: classes compared with the same head, and how each differs from what most of its family holds.
 
-    ``first`` has the differences from the head. Those that over half of the family show are
-    peculiar to the head, and are turned round for every member.
+    ``compared`` has the differences from the head; the ``peculiar`` ones are turned round for every member.
     """
-    met = first.select(F.col("b").alias("head"), F.col("a").alias("doc_id"), F.col("n_a").alias("n"), "differences")
-    heads = first.select(F.col("b").alias("head"), F.col("b").alias("doc_id"), F.col("n_b").alias("n")).distinct()
+    met = compared.select(F.col("b").alias("head"), F.col("a").alias("doc_id"), F.col("n_a").alias("n"), "differences")
+    heads = compared.select(F.col("b").alias("head"), F.col("b").alias("doc_id"), F.col("n_b").alias("n")).distinct()
     none = F.array().cast("array<long>")
-    members = met.unionByName(heads.withColumn("differences", none))
-    size = members.groupBy("head").agg(F.count("*").alias("members"))
-    held = met.select("head", F.explode("differences").alias("value")).groupBy("head", "value").agg(F.count("*").alias("held"))
-    turned = held.join(size, "head").filter("2 * held > members").groupBy("head").agg(F.collect_list("value").alias("turned"))
     turn = F.coalesce("turned", none)
-    return members.join(turned, "head", "left").select(
+    return met.unionByName(heads.withColumn("differences", none)).join(peculiar, "head", "left").select(
         "head", "doc_id", "n", F.concat(F.array_except("differences", turn), F.array_except(turn, "differences")).alias("differences")
     )
 
@@ -234,17 +228,27 @@ def _sizes_allow(n: Column, m: Column) -> Column:
     return (100 * n >= SIMILAR * m) & (100 * m >= SIMILAR * n)
 
 
-def _open_pairs(lists: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different families that share a list, may be linked by their sizes, and aren't joined by ``groups``."""
+def _guests(lists: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a class and the head of a larger family that it shares a list with, unless ``groups`` joins them or sizes forbid a link.
+
+    One comparison with the head places a class among all of the family's members, however many these are.
+    """
     heads = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
+    size = first.groupBy(F.col("b").alias("head")).agg(F.count("*").alias("members"))
     placed = lists.join(groups, "doc_id", "left").join(heads, "doc_id", "left").select(
         "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("known"), F.coalesce("head", "doc_id").alias("head")
+    ).join(size, "head", "left").withColumn("rank", F.struct(F.coalesce("members", F.lit(0)), "head"))
+    ends = [f(c).alias(f"{name}_{c}") for c in ("known", "n_shingles") for name, f in (("least", F.min), ("most", F.max))]
+    present = placed.groupBy("value", F.col("rank").alias("host")).agg(*ends)
+    n = F.col("n_shingles")
+    possible = (
+        (F.col("host") > F.col("rank")) & (F.col("host.head") != F.col("doc_id"))
+        & ((F.col("least_known") != F.col("known")) | (F.col("most_known") != F.col("known")))
+        & (100 * n >= SIMILAR * F.col("least_n_shingles")) & (100 * F.col("most_n_shingles") >= SIMILAR * n)
     )
-    ends = [f(c).alias(f"{name}_{c}") for c in ("known", "head") for name, f in (("least", F.min), ("most", F.max))]
-    mixed = placed.groupBy("value").agg(*ends).filter("least_known != most_known and least_head != most_head").select("value")
-    x, y = placed.join(mixed, "value").alias("x"), placed.alias("y")
-    possible = (F.col("x.known") > F.col("y.known")) & (F.col("x.head") != F.col("y.head")) & _sizes_allow(F.col("x.n_shingles"), F.col("y.n_shingles"))
-    return x.join(y, (F.col("x.value") == F.col("y.value")) & possible).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    mixed = present.groupBy("value").agg(F.count("*").alias("families")).filter("families > 1").select("value")
+    x, y = placed.join(mixed, "value").alias("x"), present.alias("y")
+    return x.join(y, (F.col("x.value") == F.col("y.value")) & possible).select(F.col("doc_id").alias("a"), F.col("host.head").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -258,13 +262,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = firsts.select(F.col("class_id").alias("doc_id")).join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
     lists = scratch_table(_inverted_lists(classes), "sketch_lists")
     first = scratch_table(_compared(_first_pairs(lists), docs), "first_pairs")
-    families = scratch_table(_families(first), "families")
+    peculiar = scratch_table(_peculiar(first), "peculiar")
+    families = scratch_table(_families(first, peculiar), "families")
     links = _linked(first, F.size("differences")).unionByName(_central_links(families))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    further = scratch_table(_likely(_open_pairs(lists, first, groups), classes), "open_pairs")
-    links = links.unionByName(_related_links(families, groups))
-    if not further.isEmpty():
-        links = links.unionByName(_linked(_compared(further, docs), F.size("differences")))
+    guests = scratch_table(_compared(_guests(lists, first, groups), docs), "guests")
+    families = scratch_table(_families(first.unionByName(guests), peculiar), "families")
+    links = links.unionByName(_central_links(families)).unionByName(_related_links(families, groups))
     found = connected_components(links).withColumnRenamed("node", "class_id")
     component: Column = F.coalesce("component", "class_id", "doc_id")
     named = lambda c: F.nullif(c, F.lit(NO_ID))
