@@ -111,9 +111,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the sizes of their sets and the values that only one of both has."""
+    """Pairs (a, b) with the sizes of their sets and the values that only one of both has.
+
+    The pairs are written first: Spark then knows how small they are, and moves only texts that a pair names.
+    """
+    pairs = scratch_table(pairs, "pairs")
     first, second = docs.withColumnsRenamed({"doc_id": "a"}), docs.withColumnsRenamed({"doc_id": "b", "text": "other"})
-    texts = pairs.join(first, "a").join(second, "b")
+    texts = pairs.join(first, "a").join(second.join(pairs.select("b"), "b", "left_semi"), "b")
     return texts.mapInArrow(_compare, "a long, b long, n_a long, n_b long, differences array<long>")
 
 
@@ -238,6 +242,7 @@ def _guests(lists: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
     placed = lists.join(groups, "doc_id", "left").join(heads, "doc_id", "left").select(
         "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("known"), F.coalesce("head", "doc_id").alias("head")
     ).join(size, "head", "left").withColumn("rank", F.struct(F.coalesce("members", F.lit(0)), "head"))
+    placed = scratch_table(placed, "placed")
     ends = [f(c).alias(f"{name}_{c}") for c in ("known", "n_shingles") for name, f in (("least", F.min), ("most", F.max))]
     present = placed.groupBy("value", F.col("rank").alias("host")).agg(*ends)
     n = F.col("n_shingles")
