@@ -60,13 +60,21 @@ def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
 
 # Rows per partition of a training set: iterative fitters run many small
 # jobs, so the input is sized to the data instead of the shuffle default.
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 40_000
 
 
-def fit_input(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Training input repartitioned to its size and checkpointed for the many fitting passes."""
+def fit_input(
+    df: DataFrame, n_rows: int, prep: PipelineModel | None = None, columns: Sequence[str] = ("features", "label"),
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """Training input repartitioned to its size and checkpointed for the many fitting passes.
+
+    Features are made by ``prep`` after the rows have moved, as they are wider than the rows, and only
+    ``columns`` are kept.
+    """
     from wardstat.session import checkpoint_dir
 
     parts = max(1, -(-n_rows // rows_per_partition))
     checkpoint_dir(df.sparkSession)
-    return df.repartition(parts).checkpoint()
+    dealt = df.repartition(parts)
+    return (prep.transform(dealt) if prep else dealt).select(*columns).checkpoint()

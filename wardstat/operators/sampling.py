@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.columns import HASH_SPACE, key_hash, unit_draw
+from wardstat.sources.joins import spread
 
 DEFAULT_SEED = 42
 # Hash-range buckets used to rank a class without a window over the whole class.
@@ -64,7 +65,8 @@ def stratified_split(
         F.coalesce(F.sum("_c").over(running), F.lit(0)).alias("_off"),
         F.sum("_c").over(per_class).alias("_total"),
     )
-    ranked = rows.join(offsets, [label, "_b"], "inner")
+    # The rows may be small for their number: deal them out over all cores. A class has one offset per bucket: broadcast.
+    ranked = spread(rows, label, "_b").join(F.broadcast(offsets), [label, "_b"], "inner")
     local = Window.partitionBy(label, "_b").orderBy("_h", *keys)
     ranked = ranked.withColumn("_rank", F.col("_off") + F.row_number().over(local))
     n_test = F.round(F.col("_total") * F.lit(test_size), 0)

@@ -30,9 +30,22 @@ def term_counts(docs: DataFrame, keys: Sequence[str], text: str, stop_words: Seq
     return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def term_totals(docs: DataFrame, text: str, stop_words: Sequence[str] = ()) -> DataFrame:
+    """(term, total, df) over all documents, one a row. A task holds its different terms, however many documents it reads."""
+    terms = F.col("_terms")
+    each = F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("total"), F.lit(0).alias("df")))
+    once = F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("total"), F.lit(1).alias("df")))
+    split = docs.select(with_bigrams(without(word_tokens(text), stop_words)).alias("_terms"))
+    return split.select(F.inline(F.concat(each, once))).groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
+
+
 def fit_vocabulary(counts: DataFrame, max_features: int, min_df: int = 1) -> DataFrame:
     """(term, index, df) of the ``max_features`` most frequent terms, ties by term."""
-    totals = counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    return most_frequent(counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df")), max_features, min_df)
+
+
+def most_frequent(totals: DataFrame, max_features: int, min_df: int = 1) -> DataFrame:
+    """Like ``fit_vocabulary``, from (term, total, df)."""
     totals = totals.where(F.col("df") >= min_df)
     order = [F.desc("total"), F.asc("term")]
     top = totals.orderBy(*order).limit(max_features)

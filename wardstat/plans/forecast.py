@@ -73,7 +73,7 @@ def vitals_forecast(spark: SparkSession, vitals: DataFrame, path: str) -> DataFr
     train = wins.where(~F.col("is_test")).select(window_features(lo, span).alias("features"), scaled_target.alias("targets"))
     # To begin with, each channel is forecast by the mean of its own readings.
     start = np.column_stack([np.kron(np.eye(len(CHANNELS)), np.full(WINDOW, 1 / WINDOW)), np.zeros(len(CHANNELS))])
-    weights = huber_fit(M.fit_input(train, wins.count()), start)
+    weights = huber_fit(M.fit_input(train, wins.count(), columns=["features", "targets"]), start)
     table = [(c, i, float(w)) for c, of in zip(CHANNELS, weights) for i, w in enumerate(of)]
     spark.createDataFrame(table, "channel string, input int, weight double").coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
 

@@ -20,7 +20,7 @@ from wardstat.functions import columns as C
 from wardstat.operators import models as M
 from wardstat.operators.metrics import classification_report
 from wardstat.operators.sampling import stratified_split
-from wardstat.operators.tfidf import fit_vocabulary, term_counts, tfidf_stages
+from wardstat.operators.tfidf import most_frequent, term_totals, tfidf_stages
 from wardstat.plans.chats import conform_chats
 from wardstat.plans.survey import CLASSES, KEY, VOCABULARY_SIZE, class_weights, survey_feedback
 from wardstat.session import dataset_dir, fitted_dir, path_exists
@@ -55,15 +55,13 @@ def train_text_model(
     clean = SQLTransformer(statement=f"SELECT *, {clean_sql} AS clean FROM __THIS__")
     cleaned = clean.transform(train)
     n_docs = train.count()
-    vocab = fit_vocabulary(term_counts(cleaned, list(keys), "clean", stop_words), vocab_size).collect()
+    vocab = most_frequent(term_totals(cleaned, "clean", stop_words), vocab_size).collect()
     stages = [clean, *tfidf_stages(vocab, n_docs, "clean", "features", stop_words=stop_words)]
     weights = class_weights(train).select("sentiment", F.col("weight").alias("w"))
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("sentiment")) - 1
     # One weight row per class: broadcast.
-    fit_rows = M.chain(*stages).transform(train.join(F.broadcast(weights), "sentiment")).withColumn(
-        "label", index.cast("double")
-    )
-    fit_rows = M.fit_input(fit_rows, n_docs)
+    weighted = train.join(F.broadcast(weights), "sentiment").withColumn("label", index.cast("double"))
+    fit_rows = M.fit_input(weighted, n_docs, M.chain(*stages), ["features", "label", "w"])
     total_w = fit_rows.agg(F.sum("w")).first()[0] or 1.0
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="w", family="multinomial", maxIter=1000,

@@ -56,7 +56,7 @@ def train_stay_models(spark: SparkSession, dataset: DataFrame, path: str) -> Dat
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     prep = Pipeline(stages=feature_stages()).fit(train)
     M.save(prep, f"{path}/features")
-    feats = M.fit_input(prep.transform(train), train.count())
+    feats = M.fit_input(train, train.count(), prep)
     models = {
         "linear": LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal"),
         "forest": RandomForestRegressor(
