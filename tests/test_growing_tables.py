@@ -7,6 +7,8 @@ import numpy as np
 from wardstat.operators import models, neighbours
 from wardstat.operators.sampling import stratified_split
 from wardstat.operators.tfidf import fit_vocabulary, term_counts, term_totals
+from wardstat.plans.language import language_detector
+from wardstat.sources.tables import SCHEMAS
 
 
 def test_equal_vectors_share_one_search(spark, monkeypatch):
@@ -46,3 +48,18 @@ def test_training_rows_fill_several_tasks(spark):
     dealt = models.fit_input(rows, 100_000)
     assert dealt.columns == ["features", "label"]
     assert dealt.rdd.getNumPartitions() >= 3
+
+
+def test_language_training_stores_no_ngram_counts(spark, tmp_path):
+    texts = {"en": "where is the ward", "ca": "on és la sala"}
+    names = SCHEMAS["chats"].fieldNames()
+    rows = [{"id": i, "lang": lang, "user_input": f"{texts[lang]} {i}"} for i, lang in enumerate(["en", "ca"] * 20)]
+    chats = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], SCHEMAS["chats"])
+    stored = []
+    keep, models.fit_input = models.fit_input, lambda *args, **kwargs: stored.append(args) or keep(*args, **kwargs)
+    try:
+        found = language_detector(spark, chats, str(tmp_path)).collect()
+    finally:
+        models.fit_input = keep
+    assert not stored
+    assert {(r.id % 2, r.detected_lang) for r in found} == {(0, "en"), (1, "ca")}

@@ -69,7 +69,8 @@ def language_detector(spark: SparkSession, chats: DataFrame, path: str) -> DataF
     index = (F.array_position(F.array(*[F.lit(x) for x in LANGUAGES]), F.col("lang")) - 1).cast("double")
     prep = M.chain(*language_stages())
     train = split.where(~F.col("is_test")).withColumn("label", index)
-    fit_rows = M.fit_input(prep.transform(train), train.count())
+    # Naive Bayes reads its rows once: the n-gram counts, far wider than the messages, are never stored or moved.
+    fit_rows = prep.transform(train).select("features", "label")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0).fit(fit_rows)
     model = M.save_and_load(M.chain(*language_stages(), nb), f"{path}/model")
     sides = split.select("id", "is_test")
