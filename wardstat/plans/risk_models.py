@@ -60,7 +60,7 @@ def train_risk_models(spark: SparkSession, dataset: DataFrame, path: str) -> Dat
     stats_table(spark, stats).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
     prep = [M.scaling_stage(stats, suffix="_z"), M.assembler([f"{c}_z" for c in RISK_LABS])]
     n_train = train.count()
-    features = M.fit_input(M.chain(*prep).transform(train), n_train)
+    features = M.fit_input(train, n_train, M.chain(*prep))
     results = []
     for name, est in estimators(n_train).items():
         fitted = est.fit(features)
