@@ -106,7 +106,7 @@ def train_multimodal(spark: SparkSession, dataset: DataFrame, path: str) -> Data
     scaler = StandardScaler(inputCol="vec", outputCol="features", withMean=True, withStd=True).fit(vec)
     first = train.select("raw").first()
     dim = len(first["raw"]) if first else 0
-    feats = M.fit_input(scaler.transform(vec), vec.count())
+    feats = M.fit_input(vec.select("vec", "label"), vec.count(), M.chain(scaler))
     estimators = {
         "forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=8, seed=SEED),
         "mlp": MultilayerPerceptronClassifier(
