@@ -6,6 +6,7 @@ and control characters count as one. It grows with the corpus and is never gathe
 1. Texts are written in blocks, and each block lists its n-grams with their counts.
 2. Spark adds the counts up and estimates every n-gram's probability by joins and windows.
 3. Each block is joined with the probabilities of its own n-grams, and its texts are scored.
+   The texts lie in a table bucketed by block, so that they stay where they are in this join.
 
 As the scored texts are those that the model has learnt, each n-gram is rated as if it
 had occurred once less. Otherwise random strings would predict themselves.
@@ -30,11 +31,14 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.corpus import byte_blocks, read_documents, scratch_table, text_bytes
 from wardstat.llm.hashing import RangeHasher, mix
+from wardstat.session import run_dir
 
 #: The code points of an n-gram, and the bits of each.
 POINTS, BITS = ("a", "b", "c", "d"), 21
 #: Bytes of text that share one list of n-grams.
 SHARED_BYTES = 16 << 20
+#: Bytes of text in a bucket, about; a task scores one bucket.
+BUCKET_BYTES = 64 << 20
 #: Distance of the band from the quartiles, in interquartile ranges.
 FENCE = 3.0
 #: Least interquartile range in bits a character: about that of the documents of one language and style.
@@ -86,6 +90,23 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, size = block + 1, 0
 
 
+def _write_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, lang, text) with their ``block``, written once into a table bucketed by it.
+
+    Spark reads a bucketed table as if it were shuffled already. With fewer buckets than shuffle partitions it would shuffle it again.
+    """
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    path = run_dir(spark, "quality_texts")
+    name = "quality_texts_" + path.rsplit("-", 1)[1]
+    blocks = docs.mapInArrow(_in_blocks, "doc_id long, lang string, text string, block long")
+    blocks.write.format("parquet").options(path=path, compression="zstd").bucketBy(buckets, "block").saveAsTable(name)
+    texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files are the reader's
+    return texts
+
+
 def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """One entry per n-gram of several lists (hash, halves, count)."""
     gram, head, tail, n = map(np.concatenate, zip(*parts))
@@ -94,6 +115,29 @@ def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return gram[order[first]], head[order[first]], tail[order[first]], np.add.reduceat(n[order], first) if len(first) else n
 
 
+def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` hashes in sorted ``known`` ones that hold them all. Hashes lie evenly: their leading bits tell the place but for a few steps."""
+    bits = len(known).bit_length() + 2
+    lead = lambda hashes: (hashes >> (64 - bits)) + (1 << (bits - 1))
+    sizes = np.bincount(lead(known), minlength=1 << bits)
+    at = (np.cumsum(sizes) - sizes)[lead(wanted)]
+    late = np.flatnonzero(known[at] < wanted)
+    while len(late):
+        at[late] += 1
+        late = late[known[at[late]] < wanted[late]]
+    return at
+
+
+def _count_grams(gram: np.ndarray, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry per n-gram (hash, halves, count), by hash."""
+    known = np.sort(gram)
+    known = known[np.diff(known, prepend=~known[:1]) != 0]
+    at = _find(known, gram)
+    halves = np.empty((2, len(known)), np.int64)
+    halves[0, at], halves[1, at] = head, tail
+    return known, *halves, np.bincount(at, minlength=len(known))
+
+
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams of each block with their counts; a block that two tasks read has two lists."""
     names = ["block", "gram", "head", "tail", "n"]
@@ -103,8 +147,7 @@ def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch.column("block").to_numpy()
         edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
         for start, stop in zip(edges[:-1], edges[1:]):
-            gram, head, tail, _ = _grams(*text_bytes(batch.column("text").slice(start, stop - start)))
-            found = _add_up([(gram, head, tail, np.ones(len(gram), np.int64))])
+            found = _count_grams(*_grams(*text_bytes(batch.column("text").slice(start, stop - start)))[:3])
             if total is not None and current != blocks[start]:
                 yield listed(current, total)
                 total = None
@@ -192,7 +235,7 @@ def measure_texts(texts: pa.Array, known: np.ndarray, bits: np.ndarray) -> dict[
         duplicates[i] = len(lines) - len(set(lines))
     grams, _, _, of = _grams(raw, offsets)
     scored = np.bincount(of, minlength=n)
-    mean = np.bincount(of, bits[np.searchsorted(known, grams)], minlength=n) / np.maximum(scored, 1)
+    mean = np.bincount(of, bits[_find(known, grams)], minlength=n) / np.maximum(scored, 1)
     return {
         "n_words": np.bincount(text, minlength=n),
         "word_chars": per_text(word & ((raw & 0xC0) != 0x80)),
@@ -223,7 +266,7 @@ def _measure_block(rows: pa.Table, rated: pa.Table) -> pa.Table:
 def rate_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
     """Per row ``doc_id``, ``lang``, the counts, ``log_perplexity``, ``base_failed`` and ``kept``."""
     typed = docs.select(docs["doc_id"].cast("long"), docs["lang"].cast("string"), docs["text"].cast("string"))
-    texts = scratch_table(typed.mapInArrow(_in_blocks, "doc_id long, lang string, text string, block long"), "quality_texts")
+    texts = _write_blocks(typed)
     listed = texts.select("block", "text").mapInArrow(_list_grams, "block long, gram long, head long, tail long, n long")
     grams = scratch_table(listed, "quality_block_grams")
     rated = grams.select("block", "gram").join(fit_perplexity_model(grams), "gram").select("block", "gram", "bits")
