@@ -37,6 +37,8 @@ from wardstat.llm.hashing import RangeHasher, mix
 
 WORDS, SIMILAR = 5, 75
 K = 64
+#: Bytes of text whose sets are made at once; their arrays take many times as much.
+BLOCK = 1 << 19
 #: Standard errors by which the overlap of linked sketches may fall short: a chance of about 1 in 10^6.
 ERRORS = 4.9
 NO_ID = -(1 << 63)
@@ -73,7 +75,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in byte_blocks(batches):
+    for block in byte_blocks(batches, size=BLOCK):
         values, of = shingle_sets(block.column("text"))
         counts = np.bincount(of, minlength=block.num_rows)
         first = np.cumsum(counts) - counts
@@ -93,7 +95,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sizes of both texts' full sets, and the values that only one of them has."""
-    for block in byte_blocks(batches):
+    for block in byte_blocks(batches, size=BLOCK):
         ours, of = shingle_sets(block.column("text"))
         theirs, other = shingle_sets(large_text(block.column("other")))
         values, row = np.concatenate([ours, theirs]), np.concatenate([of, other])
