@@ -25,7 +25,8 @@ from wardstat.llm.corpus import byte_blocks, read_documents, text_bytes
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
-BLOCK = 2 << 20
+#: Bytes of text scored at once; the weights found for them take many times as much.
+BLOCK = 1 << 19
 UNKNOWN = "und"
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 

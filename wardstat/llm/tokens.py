@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from wardstat.llm.corpus import ragged, text_bytes
 
 MAX_KNOWN_PIECES = 1_000_000
+#: Pieces given to the tokenizer at once: what it returns for each takes many times the memory of its ids.
+LEARNED_AT_ONCE = 2_000
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
 #: Digits and signs. An apostrophe stays with its word: both tokenizers know endings such as ``'s``.
@@ -34,7 +36,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes blocks of texts and remembers the ids of the pieces it has met."""
+    """Encodes blocks of texts and remembers the ids of the pieces it has met.
+
+    A worker keeps its encoder while it does other work, so pieces and ids lie in Arrow and
+    NumPy arrays, which take a fraction of the memory of Python objects.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -45,19 +51,21 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, flat])
+    def _learn(self, pieces: pa.Array) -> None:
+        ids, lengths = [self.ids], [self.lengths]
+        for start in range(0, len(pieces), LEARNED_AT_ONCE):
+            part = pieces.slice(start, LEARNED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each (``texts``: from ``large_text``)."""
@@ -73,13 +81,15 @@ class PieceEncoder:
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw))
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        distinct = coded.dictionary
         if len(self.known) + len(distinct) > MAX_KNOWN_PIECES:
             self._forget()
-        places = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        met = pc.index_in(self.known, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known) + np.arange(len(new))
-        self._learn(distinct[new].tolist())
+        self._learn(distinct.take(pa.array(new)))
         rows = places[coded.indices.to_numpy()]
         lengths = self.lengths[rows]
         ids = self.ids[ragged(self.starts[rows], lengths)]
